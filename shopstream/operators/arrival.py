@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.time import duration_us, epoch_us, floor_div
 
 ROWS_PER_RANGE = 4_000_000
+# Below this many rows one range is cheaper than the extra pass over the range table.
+MIN_ROWS_TO_SPLIT = 100_000
 
 
 def prefix_max(df: DataFrame, value_col: str, out_col: str = "prev_max",
@@ -25,7 +27,10 @@ def prefix_max(df: DataFrame, value_col: str, out_col: str = "prev_max",
     (null for the first row). Null values are ignored."""
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
-    n_ranges = max(1, -(-int(stats["n"] or 0) // rows_per_range))
+    n_rows = int(stats["n"] or 0)
+    n_ranges = max(1, -(-n_rows // rows_per_range))
+    if n_rows >= MIN_ROWS_TO_SPLIT:
+        n_ranges = max(n_ranges, df.sparkSession.sparkContext.defaultParallelism)
     if n_ranges == 1 or stats["lo"] is None or stats["lo"] == stats["hi"]:
         bucket = F.lit(0)
     else:

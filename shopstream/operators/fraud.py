@@ -109,3 +109,19 @@ def consecutive_login_failures(logins: DataFrame, n: int = 3, within="5 seconds"
         return consecutive_runs(rows, [], "_fail", n, within, split_every,
                                 carry=("user_id",)).select(*cols)
     raise ValueError("key must be 'user_id' or 'status'")
+
+
+def ad_fraud_share_daily(clicks: DataFrame, cap: int = 2,
+                         reset_offset: str | None = "+08:00") -> DataFrame:
+    """Per province and local day: clicks, clicks passing the cap, dropped clicks and
+    the dropped share. Totals are a plain count; passing clicks come from the capped
+    numbering, whose rank filter Spark applies before the shuffle, so a fraud account's
+    burst is never gathered in one task."""
+    dated = clicks.withColumn("day", local_day("event_time", reset_offset))
+    totals = dated.select("province", "day", F.lit(1).alias("_c"), F.lit(0).alias("_p"))
+    passed = cap_ad_clicks(clicks, cap, reset_offset).select(
+        "province", "day", F.lit(0).alias("_c"), F.lit(1).alias("_p"))
+    return (totals.unionByName(passed).groupBy("province", "day")
+            .agg(F.sum("_c").cast("long").alias("clicks"), F.sum("_p").cast("long").alias("passed"))
+            .withColumn("dropped", F.col("clicks") - F.col("passed"))
+            .withColumn("dropped_share", F.col("dropped").cast("double") / F.col("clicks")))

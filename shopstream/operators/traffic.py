@@ -118,3 +118,21 @@ def running_unique_visitors(views: DataFrame, size="1 hour", slice_="1 minute")
     ``running_uv`` of a window is its exact UV."""
     return running_distinct(views, "user_id", size, slice_).select(
         "window_end", "user_id", "first_seq", "first_ts", "running_uv")
+
+
+# Behaviour names of the shop funnel: view, add to cart, favourite, purchase.
+FUNNEL_STEPS = ("pv", "cart", "fav", "buy")
+
+
+def behavior_funnel(events: DataFrame, size="1 hour") -> DataFrame:
+    """Per window: views, carts, favourites and purchases (exact behaviour names), the
+    distinct buyers, and purchases per view (null without views)."""
+    def n(step):
+        return F.count(F.when(F.col("behavior") == F.lit(step), F.lit(1)))
+    grouped = events.groupBy(window_end_of("event_time", size).alias("window_end")).agg(
+        n("pv").alias("views"), n("cart").alias("carts"), n("fav").alias("favs"),
+        n("buy").alias("buys"),
+        F.countDistinct(F.when(F.col("behavior") == "buy", F.col("user_id"))).alias("buyers"))
+    return grouped.withColumn(
+        "buy_per_view",
+        F.when(F.col("views") > 0, F.col("buys").cast("double") / F.col("views")))

@@ -21,3 +21,8 @@ def ad_blacklist_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ad_clicks_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passed clicks per province in 1 h windows sliding 5 min."""
     return fraud.ad_clicks_by_province(feeds.clicks(spark, tables_dir).valid)
+
+
+def ad_fraud_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per province and local day: clicks, passed, dropped and the dropped share."""
+    return fraud.ad_fraud_share_daily(feeds.clicks(spark, tables_dir).valid)

@@ -81,3 +81,8 @@ def channel_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pv_uv_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly page views, unique visitors and views per visitor."""
     return traffic.pv_uv(feeds.views(spark, tables_dir))
+
+
+def behavior_funnel_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly shop funnel: views, carts, favourites, purchases, buyers, buys per view."""
+    return traffic.behavior_funnel(feeds.behavior(spark, tables_dir).valid)

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.time import with_event_time
@@ -140,3 +141,16 @@ def read_receipts(spark, path, on_error="drop", streaming=False) -> FeedRead:
 
 def read_channel_events(spark, path, on_error="drop", streaming=False) -> FeedRead:
     return clean_channel_events(read_feed(spark, path, "channel_events", streaming), on_error)
+
+
+def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read feed ``name`` from headerless, unquoted CSV files holding its columns after
+    ``seq`` in schema order (line endings CRLF or LF). ``seq`` is derived from the file,
+    the split and the position in it, so it ascends in line order within each file.
+    An empty field reads as null; a field that does not fit its type reads as null and
+    the row is then quarantined by the feed's ``clean_*`` function."""
+    schema = schemas.FEEDS[name]
+    fields = [f for f in schema.fields if f.name != "seq"]
+    body = spark.read.schema(T.StructType(fields)).option("header", False) \
+        .option("mode", "PERMISSIVE").csv(path)
+    return body.select(F.monotonically_increasing_id().alias("seq"), *[f.name for f in fields])

@@ -32,6 +32,8 @@ QUERIES = [
     ("running_unique_visitors", traffic.running_unique_visitors, "running_unique_visitors"),
     ("channel_behavior_counts", traffic.channel_behavior_counts, "channel_behavior_counts"),
     ("pv_uv_hourly", traffic.pv_uv_hourly, "pv_uv_hourly"),
+    ("behavior_funnel_hourly", traffic.behavior_funnel_hourly, "behavior_funnel_hourly"),
+    ("ad_fraud_share_daily", ads.ad_fraud_share_daily, "ad_fraud_share_daily"),
     ("hot_items", rankings.hot_items, "hot_items"),
     ("hot_items_sql", rankings.hot_items_sql, "hot_items"),
     ("hot_pages", rankings.hot_pages, "hot_pages"),
