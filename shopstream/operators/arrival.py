@@ -32,10 +32,11 @@ def prefix_max(df: DataFrame, value_col: str, out_col: str = "prev_max",
     if n_rows >= MIN_ROWS_TO_SPLIT:
         n_ranges = max(n_ranges, df.sparkSession.sparkContext.defaultParallelism)
     if n_ranges == 1 or stats["lo"] is None or stats["lo"] == stats["hi"]:
-        bucket = F.lit(0)
-    else:
-        bucket = F.width_bucket(F.col(order_col), F.lit(stats["lo"]), F.lit(stats["hi"] + 1),
-                                F.lit(n_ranges))
+        # A small feed: one running window, nothing to combine across ranges.
+        running = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out_col, F.max(value_col).over(running))
+    bucket = F.width_bucket(F.col(order_col), F.lit(stats["lo"]), F.lit(stats["hi"] + 1),
+                            F.lit(n_ranges))
     ranged = df.withColumn("_range", bucket)
     before = (ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
               .select("_range", F.max("_range_max").over(
