@@ -425,6 +425,28 @@ class ReconciliationJob(Handler):
         pairs = reconcile.matched_pairs(self._pays(new), self._recs(everything), self.tolerance) \
             .unionByName(reconcile.matched_pairs(self._pays(old), self._recs(new), self.tolerance))
         ctx.emit("matched", pairs)
+        self._alert(ctx, everything)
+
+    def _alert(self, ctx: BatchContext, everything: DataFrame) -> None:
+        """Report rows still unmatched once the other side's newest event time is more
+        than the tolerance past them. A row that arrives later can still match such a
+        row; the end-of-input outputs are the final word."""
+        tol_us = duration_us(self.tolerance)
+        clocks = everything.groupBy("side").agg(F.max(epoch_us("event_time")).alias("_clock"))
+        other = clocks.select(
+            F.when(F.col("side") == "payment", "receipt").otherwise("payment").alias("side"),
+            F.col("_clock"))
+        matched = read_output(ctx.spark, ctx.work, "matched").where(F.col("batch") <= ctx.batch_id)
+        done = (matched.select(F.lit("payment").alias("side"), F.col("pay_seq").alias("seq"))
+                .unionByName(matched.select(F.lit("receipt").alias("side"),
+                                            F.col("receipt_seq").alias("seq"))))
+        alerted = read_output(ctx.spark, ctx.work, "unmatched_alerts")
+        if alerted is not None:
+            done = done.unionByName(alerted.where(F.col("batch") < ctx.batch_id).select("side", "seq"))
+        due = (everything.join(other, "side")
+               .where(epoch_us("event_time") + F.lit(tol_us) < F.col("_clock"))
+               .join(done, ["side", "seq"], "left_anti"))
+        ctx.emit("unmatched_alerts", due.select("side", "seq", "pay_id", "event_time"))
 
     def finish(self, ctx: BatchContext) -> None:
         everything = ctx.read("rows")

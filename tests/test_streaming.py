@@ -105,3 +105,31 @@ def test_replayed_batch_changes_nothing(spark, data_dir, tmp_path):
     n_spark, n_sql, only_spark, only_sql = differs_from_sql(
         result, src, reference_sql("page_views_stream"), str(tmp_path))
     assert not only_spark and not only_sql and n_spark == n_sql
+
+
+def test_unmatched_alerts_only_for_rows_that_never_match_early(spark, chunked, work):
+    src, dst = chunked
+    job = f"{work}/job"
+    final = live.payment_reconciliation_stream(spark, dst, work=job, pay_files="order_log-*.parquet",
+                                               receipt_files="receipt_log-*.parquet")
+    alerts = read_output(spark, job, "unmatched_alerts")
+    assert alerts.count() > 0
+    assert alerts.groupBy("side", "seq").count().where("count > 1").count() == 0
+    lonely = {(("payment" if r.tag == "unmatched_payment" else "receipt"),
+               r.pay_seq if r.tag == "unmatched_payment" else r.receipt_seq)
+              for r in final.where("tag <> 'matched'").collect()}
+    raised = {(r.side, r.seq) for r in alerts.collect()}
+    # With these feeds late matches are rare; most alerts must stand in the final result.
+    assert len(raised & lonely) >= 0.9 * len(raised)
+
+
+def test_retract_stream_replays_to_the_ranking(spark, chunked, work):
+    from shopstream.operators.ranking import replay_changelog
+    src, dst = chunked
+    changes = live.hot_items_retract_stream(spark, dst, work=f"{work}/job",
+                                            files="user_behavior-*.parquet")
+    assert changes.select("batch").distinct().count() == 4
+    final = replay_changelog(changes, "item_id").select("window_end", "rank", "item_id", "cnt")
+    n_spark, n_sql, only_spark, only_sql = differs_from_sql(
+        final, src, reference_sql("hot_items"), work)
+    assert not only_spark and not only_sql and n_spark == n_sql
