@@ -66,6 +66,12 @@ class ClosedWindowCounts:
     def add(self, ctx: BatchContext, contributions: DataFrame) -> None:
         ctx.put("partials", contributions)
 
+    def compact(self, ctx: BatchContext, newest_us: int | None) -> None:
+        """Drop the partials of closed windows from the state read by later batches."""
+        ctx.compact("hwm", F.lit(True))
+        if newest_us is not None:
+            ctx.compact("partials", epoch_us("window_end") > F.lit(newest_us))
+
     def close(self, ctx: BatchContext, lo_us: int | None, hi_us: int | None) -> None:
         """Emit windows with ``lo < e <= hi`` (ends in epoch microseconds)."""
         partials = ctx.read("partials", include_current=True)
@@ -99,6 +105,7 @@ class WindowCountJob(Handler):
         newest = _max(carried, batch_max_us(rows))
         ctx.save_high_water_mark(newest)
         self.windows.close(ctx, carried, newest)
+        self.windows.compact(ctx, newest)
         rows.unpersist()
 
     def finish(self, ctx: BatchContext) -> None:
@@ -174,6 +181,10 @@ class UniqueVisitorJob(Handler):
                    .agg(F.countDistinct("user_id").alias("uv"))
                    .withColumn("version", F.lit(ctx.batch_id)))
         ctx.emit("updates", current)
+        newest = ctx.read("hwm", include_current=True).agg(F.max("hwm_us")).first()[0]
+        if newest is not None:
+            ctx.compact("pairs", epoch_us("window_end") > F.lit(newest))
+        ctx.compact("hwm", F.lit(True))
         upsert_window_counts(ctx.spark, ctx.spark.read.parquet(
             f"{ctx.work}/out/updates/batch={ctx.batch_id}"), f"{ctx.work}/uv", version="version",
             staging_root=f"{ctx.work}/staging")
@@ -212,7 +223,11 @@ class RunningVisitorJob(Handler):
         ctx.emit("result", result)
         ctx.put("pairs", ctx.spark.read.parquet(f"{ctx.work}/out/result/batch={ctx.batch_id}")
                 .select("window_end", "user_id"))
-        ctx.save_high_water_mark(_max(carried, batch_max_us(views)))
+        newest = _max(carried, batch_max_us(views))
+        ctx.save_high_water_mark(newest)
+        if newest is not None:
+            ctx.compact("pairs", epoch_us("window_end") > F.lit(newest))
+        ctx.compact("hwm", F.lit(True))
         views.unpersist()
 
 
@@ -262,6 +277,8 @@ class CappedClicksJob(Handler):
         newest = _max(carried, batch_max_us(used))
         ctx.save_high_water_mark(newest)
         self.windows.close(ctx, carried, newest)
+        self.windows.compact(ctx, newest)
+        ctx.compact("counters", F.lit(True))
         used.unpersist()
 
     def finish(self, ctx: BatchContext) -> None:
@@ -298,6 +315,10 @@ class LoginFailureJob(Handler):
         newest = _max(carried, batch_max_us(rows))
         ctx.save_high_water_mark(newest)
         self._match(ctx, self._frontier(carried), self._frontier(newest))
+        if newest is not None:
+            ctx.compact("buffer", epoch_us("event_time")
+                        > F.lit(self._frontier(newest) - self.within_us))
+        ctx.compact("hwm", F.lit(True))
         rows.unpersist()
 
     def _match(self, ctx: BatchContext, before: int | None, now: int | None) -> None:
@@ -345,6 +366,9 @@ class OrderTimeoutJob(Handler):
         newest = _max(carried, batch_max_us(rows))
         ctx.save_high_water_mark(newest)
         self._decide(ctx, carried, newest)
+        if newest is not None:
+            ctx.compact("buffer", epoch_us("event_time") > F.lit(newest - self.within_us))
+        ctx.compact("hwm", F.lit(True))
         rows.unpersist()
 
     def _decided(self, frontier: int | None):
@@ -426,6 +450,7 @@ class ReconciliationJob(Handler):
             .unionByName(reconcile.matched_pairs(self._pays(old), self._recs(new), self.tolerance))
         ctx.emit("matched", pairs)
         self._alert(ctx, everything)
+        ctx.compact("rows", F.lit(True))
 
     def _alert(self, ctx: BatchContext, everything: DataFrame) -> None:
         """Report rows still unmatched once the other side's newest event time is more
@@ -509,7 +534,11 @@ class HotPagesJob(Handler):
         counts = (partials.join(touched, "window_end", "left_semi").groupBy("window_end", "url")
                   .agg(F.sum("cnt").cast("long").alias("cnt")))
         ctx.emit("rankings", top_n(counts, "url", self.n))
-        ctx.save_high_water_mark(_max(carried, batch_max_us(hits)))
+        newest = _max(carried, batch_max_us(hits))
+        ctx.save_high_water_mark(newest)
+        if newest is not None:
+            ctx.compact("partials", epoch_us("window_end") > F.lit(newest - self.grace_us))
+        ctx.compact("hwm", F.lit(True))
         marked.unpersist()
         hits.unpersist()
 

@@ -51,15 +51,51 @@ class BatchContext:
         """Write this batch's rows of output ``name``."""
         self.put(name, df, kind="out")
 
+    def _batches(self, base: str, key: str) -> list[tuple[int, str]]:
+        """``(id, path)`` of the ``<key>=<id>`` folders under ``base``."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(base)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return []
+        found = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(key + "="):
+                found.append((int(name.split("=", 1)[1]), status.getPath().toString()))
+        return sorted(found)
+
     def read(self, name: str, kind: str = "state", include_current: bool = False) -> DataFrame | None:
         """Rows of table ``name`` from earlier batches (and this one if asked), with
-        their ``batch`` id; None before the first write."""
-        base = self._base(kind, name)
-        if not path_exists(self.spark, base):
+        their ``batch`` id; None before the first write. If the table was compacted,
+        the newest snapshot stands for all batches up to it."""
+        upper = self.batch_id if include_current else self.batch_id - 1
+        snapshots = [(k, p) for k, p in self._batches(self._base(kind, name + "__compact"), "upto")
+                     if k <= upper]
+        since = snapshots[-1][0] if snapshots else -1
+        paths = [p for k, p in self._batches(self._base(kind, name), "batch") if since < k <= upper]
+        parts = []
+        if snapshots:
+            parts.append(self.spark.read.parquet(snapshots[-1][1]))
+        if paths:
+            parts.append(self.spark.read.option("basePath", self._base(kind, name)).parquet(*paths))
+        if not parts:
             return None
-        df = self.spark.read.option("basePath", base).parquet(base)
-        bound = F.col("batch") <= self.batch_id if include_current else F.col("batch") < self.batch_id
-        return df.where(bound)
+        out = parts[0]
+        for more in parts[1:]:
+            out = out.unionByName(more)
+        return out
+
+    def compact(self, name: str, keep, every: int = 16) -> None:
+        """Every ``every`` batches, replace table ``name`` (up to this batch) by a snapshot
+        of the rows that ``keep`` (a column condition) still needs. Later reads start
+        from the snapshot, so state a closed window no longer needs is not read again."""
+        if self.batch_id % every != every - 1:
+            return
+        current = self.read(name, include_current=True)
+        if current is not None:
+            target = f"{self._base('state', name + '__compact')}/upto={self.batch_id}"
+            current.where(keep).write.mode("overwrite").parquet(target)
 
     def high_water_mark(self) -> int | None:
         """Newest event time (epoch microseconds) of all earlier batches."""

@@ -133,3 +133,20 @@ def test_retract_stream_replays_to_the_ranking(spark, chunked, work):
     n_spark, n_sql, only_spark, only_sql = differs_from_sql(
         final, src, reference_sql("hot_items"), work)
     assert not only_spark and not only_sql and n_spark == n_sql
+
+
+def test_compacted_state_gives_the_same_results(spark, chunked, work, monkeypatch):
+    from shopstream.streaming import runner
+    original = runner.BatchContext.compact
+    monkeypatch.setattr(runner.BatchContext, "compact",
+                        lambda self, name, keep, every=16: original(self, name, keep, every=2))
+    src, dst = chunked
+    for name, feed, sql in [("hot_items_stream", "user_behavior", "hot_items_stream"),
+                            ("login_failures_stream", "login_log", "login_failures_stream"),
+                            ("order_timeouts_stream", "order_log", "order_timeouts_stream"),
+                            ("unique_visitors_stream", "user_behavior", "unique_visitors_stream"),
+                            ("hot_pages_stream", "access_log", "hot_pages_with_lateness")]:
+        result = getattr(live, name)(spark, dst, work=f"{work}/{name}", files=f"{feed}-*.parquet")
+        n_spark, n_sql, only_spark, only_sql = differs_from_sql(
+            result, src, reference_sql(sql), f"{work}/{name}-cmp")
+        assert not only_spark and not only_sql and n_spark == n_sql, name
