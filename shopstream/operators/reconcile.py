@@ -84,42 +84,85 @@ def reconciliation(pays: DataFrame, receipts: DataFrame, tolerance="5 seconds")
             .unionByName(lonely_receipt.select(*cols)))
 
 
-def reconcile_one_to_one(pays: DataFrame, receipts: DataFrame, tolerance="5 seconds") -> DataFrame:
+def reconcile_one_to_one(pays: DataFrame, receipts: DataFrame, tolerance="5 seconds",
+                         split_every="10 minutes") -> DataFrame:
     """One-to-one matching with a single waiting slot per pay id.
 
     Rows of both kinds are taken per pay id in order of time (payments first at equal
     time), then seq. A row matches the waiting row if that is of the other kind and
     within ``tolerance``; both are consumed. Otherwise the row waits, and the row it
     displaces stays unmatched. After any row the slot is empty or holds that very row,
-    so row i matches row i-1 exactly when they can link and row i-1 did not itself
-    match: within a chain of linkable neighbours, rows pair up 1-2, 3-4, ...
+    so row i matches row i-1 exactly when they can *link* (other kind, close enough) and
+    row i-1 did not itself match: within a chain of linked neighbours, rows pair up
+    1-2, 3-4, ...
+
+    A pay id's rows are cut into time slices so that no task holds all of them. A link
+    needs only the row before, which is at most ``tolerance`` earlier, so the last
+    ``tolerance`` of each slice is copied into the next one. The position in the chain
+    can start in an earlier slice: a small table with one row per slice (its row count,
+    whether a chain starts in it, and the position at its end) carries it across.
 
     Returns ``side, seq, pay_id, ts, matched_seq`` for every payment and receipt."""
-    tol_us = duration_us(tolerance)
+    tol_us, slice_us = duration_us(tolerance), duration_us(split_every)
+    if slice_us <= tol_us:
+        raise ValueError("split_every must be longer than tolerance")
     rows = (pays.select(F.lit("payment").alias("side"), F.lit(0).alias("_kind"),
                         F.col("pay_seq").alias("seq"), "pay_id", F.col("pay_ts").alias("ts"))
             .unionByName(receipts.select(F.lit("receipt").alias("side"), F.lit(1).alias("_kind"),
                                          F.col("receipt_seq").alias("seq"), "pay_id",
                                          F.col("receipt_ts").alias("ts"))))
-    order = Window.partitionBy("pay_id").orderBy("ts", "_kind", "seq")
-    linked = rows.select(
+    t = epoch_us("ts")
+    home = floor_div(t, slice_us)
+    near_end = t >= (home + 1) * F.lit(slice_us) - F.lit(tol_us)
+    own = F.struct(home.alias("_slice"), F.lit(True).alias("_own"))
+    copy = F.struct((home + 1).alias("_slice"), F.lit(False).alias("_own"))
+    sliced = rows.select("*", F.inline(F.when(near_end, F.array(own, copy)).otherwise(F.array(own))))
+
+    order = Window.partitionBy("pay_id", "_slice").orderBy("ts", "_kind", "seq")
+    linked = sliced.select(
         "*",
-        F.row_number().over(order).alias("_i"),
         F.coalesce((F.lag("_kind").over(order) != F.col("_kind"))
-                   & (epoch_us("ts") - epoch_us(F.lag("ts").over(order)) <= F.lit(tol_us)),
+                   & (t - epoch_us(F.lag("ts").over(order)) <= F.lit(tol_us)),
                    F.lit(False)).alias("_link"),
-        F.lag("seq").over(order).alias("_prev_seq"),
-        F.lead("seq").over(order).alias("_next_seq"))
-    running = Window.partitionBy("pay_id").orderBy("_i").rowsBetween(Window.unboundedPreceding, 0)
-    chained = linked.withColumn(
-        "_chain_pos",
-        F.col("_i") - F.max(F.when(~F.col("_link"), F.col("_i"))).over(running))
-    paired = chained.withColumn("_takes_prev", F.col("_link") & (F.pmod(F.col("_chain_pos"), F.lit(2)) == 1))
-    after = Window.partitionBy("pay_id").orderBy("_i")
-    result = paired.withColumn(
-        "_next_takes", F.coalesce(F.lead("_takes_prev").over(after), F.lit(False)))
-    matched_seq = (F.when(F.col("_takes_prev"), F.col("_prev_seq"))
-                   .when(F.col("_next_takes"), F.col("_next_seq")))
+        F.lag("seq").over(order).alias("_prev_seq")).where(F.col("_own"))
+
+    # Position of each own row in its slice, and since the slice's last chain start.
+    in_slice = Window.partitionBy("pay_id", "_slice").orderBy("ts", "_kind", "seq")
+    upto = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = linked.select(
+        "*", F.row_number().over(in_slice).alias("_i"),
+        F.max(F.when(~F.col("_link"), F.row_number().over(in_slice))).over(upto).alias("_start"))
+
+    # One row per slice: rows, whether a chain starts in it, the position at its end.
+    per_slice = placed.groupBy("pay_id", "_slice").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by(F.col("_i") - F.col("_start"), F.col("_i")).alias("_tail"),
+        F.max(F.col("_start").isNotNull().cast("int")).alias("_starts"))
+    slices = Window.partitionBy("pay_id").orderBy("_slice")
+    before = slices.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summary = per_slice.select(
+        "*", F.sum("_n").over(before).alias("_rows_upto"))
+    summary = summary.select(
+        "pay_id", "_slice",
+        F.last(F.when(F.col("_starts") == 1, F.col("_tail")), ignorenulls=True).over(before)
+        .alias("_last_tail"),
+        F.last(F.when(F.col("_starts") == 1, F.col("_rows_upto")), ignorenulls=True).over(before)
+        .alias("_rows_at_start"),
+        "_rows_upto")
+    end_pos = F.col("_last_tail") + F.col("_rows_upto") - F.col("_rows_at_start")
+    carry = summary.select("pay_id", "_slice", F.lag(end_pos).over(slices).alias("_carry"))
+
+    positioned = placed.join(carry, ["pay_id", "_slice"]).withColumn(
+        "_pos", F.when(F.col("_start").isNotNull(), F.col("_i") - F.col("_start"))
+        .otherwise(F.coalesce(F.col("_carry"), F.lit(0)) + F.col("_i")))
+    takes = positioned.withColumn(
+        "_takes_prev", F.col("_link") & (F.pmod(F.col("_pos"), F.lit(2)) == 1))
+    # seq is unique within a feed only; the partner of a taker is of the other side.
+    other_side = F.when(F.col("side") == "payment", F.lit("receipt")).otherwise(F.lit("payment"))
+    partners = takes.where(F.col("_takes_prev")).select(
+        other_side.alias("side"), F.col("_prev_seq").alias("seq"), F.col("seq").alias("_taken_by"))
+    result = takes.join(partners, ["side", "seq"], "left")
+    matched_seq = F.when(F.col("_takes_prev"), F.col("_prev_seq")).otherwise(F.col("_taken_by"))
     return result.select("side", "seq", "pay_id", "ts", matched_seq.alias("matched_seq"))
 
 

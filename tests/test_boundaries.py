@@ -282,15 +282,22 @@ def test_one_to_one_slot(spark):
     assert got == {("payment", 0): None, ("payment", 1): 2, ("receipt", 2): 1, ("receipt", 3): None}
 
 
-def test_one_to_one_equals_a_slot_simulation(spark):
+@pytest.mark.parametrize("split", ["10 minutes", "7 seconds"])
+def test_one_to_one_equals_a_slot_simulation(spark, split):
     import random
     rnd = random.Random(11)
-    pays = [(i, rnd.choice("ab"), "o", rnd.randint(0, 60)) for i in range(40)]
-    recs = [(100 + i, rnd.choice("ab"), "c", rnd.randint(0, 60)) for i in range(40)]
+    pays = [(i, rnd.choice("ab"), "o", rnd.randint(0, 90)) for i in range(60)]
+    recs = [(100 + i, rnd.choice("ab"), "c", rnd.randint(0, 90)) for i in range(60)]
+    pays += [(200 + i, "c", "o", 3 * i) for i in range(20)]
+    recs += [(300 + i, "c", "c", 3 * i + 1) for i in range(20)]
+    # The same seq on both sides: seq is unique within a feed only.
+    pays += [(400, "d", "o", 10)]
+    recs += [(400, "d", "c", 12), (401, "e", "c", 50)]
     p, r = sides(spark, pays, recs)
-    got = {(x.side, x.seq): x.matched_seq for x in reconcile.reconcile_one_to_one(p, r).collect()}
+    got = {(x.side, x.seq): x.matched_seq
+           for x in reconcile.reconcile_one_to_one(p, r, split_every=split).collect()}
     want = {}
-    for key in "ab":
+    for key in "abcde":
         rows = sorted([(t, 0, s, "payment") for s, k, _, t in pays if k == key]
                       + [(t, 1, s, "receipt") for s, k, _, t in recs if k == key])
         slot = None

@@ -9,7 +9,7 @@ from shopstream.plans import (ads, ingest, jobs, lateness, logins, orders, payme
                               reference_sql, traffic)
 from shopstream.streaming import live
 
-from .helpers import differs_from_sql
+from .helpers import differs_from_sql, duck
 
 QUERIES = [
     ("read_user_behavior", ingest.read_user_behavior, "read_user_behavior"),
@@ -99,3 +99,36 @@ def test_query_matches_sql(spark, data_dir, work, folder, name, query, sql):
         query(spark, tables), tables, reference_sql(sql), work)
     assert not only_spark and not only_sql and n_spark == n_sql, (
         f"{name}: {n_spark} rows vs {n_sql}; only in Spark {only_spark}; only in SQL {only_sql}")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_one_to_one_equals_slot_simulation(spark, data_dir, folder):
+    """One-to-one matching has no plain SQL statement; a slot simulation states it."""
+    tables = os.path.join(data_dir, folder)
+    got = {(r.side, r.seq): r.matched_seq
+           for r in payments.reconcile_one_to_one(spark, tables).collect()}
+    rows = duck(tables).execute("""
+      SELECT pay_id, ts, 0 AS kind, seq, 'payment' AS side FROM order_log
+      WHERE status = 'pay' AND pay_id IS NOT NULL AND pay_id <> ''
+      UNION ALL SELECT pay_id, ts, 1, seq, 'receipt' FROM receipt_log
+      ORDER BY pay_id, ts, kind, seq""").fetchall()
+    want, slot, current = {}, None, None
+    for pay_id, t, kind, seq, side in rows:
+        if pay_id != current:
+            current, slot = pay_id, None
+        want[(side, seq)] = None
+        if slot is not None and slot[1] != kind and t - slot[0] <= 5:
+            want[(side, seq)] = slot[2]
+            want[(slot[3], slot[2])] = seq
+            slot = None
+        else:
+            slot = (t, kind, seq, side)
+    assert got == want
+
+
+def test_approximate_visitors_within_ten_percent(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    approx = {r.window_end: r.uv_estimate for r in traffic.unique_visitors_approx(spark, tables).collect()}
+    exact = {r.window_end: r.uv for r in traffic.unique_visitors(spark, tables).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[e] - exact[e]) <= 0.1 * exact[e] for e in exact)
