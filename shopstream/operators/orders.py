@@ -13,25 +13,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import duration_us, epoch_us
+from ..functions.time import duration_us, epoch_us, floor_div
 from .windows import window_end_of
 
 CREATE, PAY = "create", "pay"
 
 
-def creates_with_first_pay(orders: DataFrame, create: str = CREATE, pay: str = PAY) -> DataFrame:
+def creates_with_first_pay(orders: DataFrame, create: str = CREATE, pay: str = PAY,
+                           split_every="1 hour") -> DataFrame:
     """Create rows with their first later pay: ``order_id, create_seq, create_ts,
-    pay_seq, pay_ts, pay_id`` (pay columns null when no pay follows)."""
-    later = Window.partitionBy("order_id").orderBy(F.col("event_time").desc(), F.col("seq").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
+    pay_seq, pay_ts, pay_id`` (pay columns null when no pay follows).
+
+    The first later pay is the smallest ``(time, seq)`` pay after the row. It is found in
+    two levels so that no order's rows must sit in one task: within a time slice of the
+    order, a running minimum over the rows after; across slices, the minimum over all
+    later slices of the order, from a small table with one row per order and slice."""
+    slice_us = duration_us(split_every)
     pay_row = F.when(F.col("status") == F.lit(pay), F.struct(
         F.col("event_time").alias("ts"), F.col("seq").alias("seq"), F.col("pay_id").alias("pay_id")))
-    with_next = orders.select("order_id", "status", "seq", "event_time",
-                              F.min(pay_row).over(later).alias("_pay"))
-    return with_next.where(F.col("status") == F.lit(create)).select(
+    sliced = orders.select("order_id", "status", "seq", "event_time", "pay_id",
+                           floor_div(epoch_us("event_time"), slice_us).alias("_slice"))
+    later_here = Window.partitionBy("order_id", "_slice") \
+        .orderBy(F.col("event_time").desc(), F.col("seq").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    within = sliced.select("order_id", "status", "seq", "event_time", "_slice",
+                           F.min(pay_row).over(later_here).alias("_here"))
+    per_slice = sliced.groupBy("order_id", "_slice").agg(F.min(pay_row).alias("_first"))
+    later_slices = Window.partitionBy("order_id").orderBy(F.col("_slice").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    after = per_slice.select("order_id", "_slice",
+                             F.min("_first").over(later_slices).alias("_after"))
+    creates = within.where(F.col("status") == F.lit(create)).join(after, ["order_id", "_slice"])
+    first = F.least(F.col("_here"), F.col("_after"))
+    return creates.select(
         "order_id", F.col("seq").alias("create_seq"), F.col("event_time").alias("create_ts"),
-        F.col("_pay.seq").alias("pay_seq"), F.col("_pay.ts").alias("pay_ts"),
-        F.col("_pay.pay_id").alias("pay_id"))
+        first["seq"].alias("pay_seq"), first["ts"].alias("pay_ts"),
+        first["pay_id"].alias("pay_id"))
 
 
 def order_outcomes(orders: DataFrame, within="15 minutes") -> DataFrame:

@@ -337,3 +337,21 @@ def test_late_rows_count_where_their_windows_are_open(spark):
     assert all(per_end.get(e, 0) >= 2 for e in windows_of(990) if e in windows_of(1000))
     counted_500 = [e for e in windows_of(500) if per_end.get(e, 0) >= 1 and e not in windows_of(990)]
     assert 0 < len(counted_500) < len(windows_of(500))
+
+
+@pytest.mark.parametrize("split", ["1 hour", "3 seconds"])
+def test_first_later_pay_across_slices_equals_brute_force(spark, split):
+    import random
+    rnd = random.Random(9)
+    rows = [(i, rnd.choice(["o1", "o2", "o3"]), rnd.choice(["create", "pay", "modify", "pay"]),
+             f"p{i}", rnd.randint(0, 40)) for i in range(150)]
+    got = {r.create_seq: (r.pay_seq, r.pay_ts) for r in
+           orders.creates_with_first_pay(orders_df(spark, rows), split_every=split).collect()}
+    want = {}
+    for order in ("o1", "o2", "o3"):
+        mine = sorted((r for r in rows if r[1] == order), key=lambda r: (r[4], r[0]))
+        for i, r in enumerate(mine):
+            if r[2] == "create":
+                nxt = next((x for x in mine[i + 1:] if x[2] == "pay"), None)
+                want[r[0]] = (nxt[0], ts(nxt[4])) if nxt else (None, None)
+    assert got == want
