@@ -150,3 +150,36 @@ def test_compacted_state_gives_the_same_results(spark, chunked, work, monkeypatc
         n_spark, n_sql, only_spark, only_sql = differs_from_sql(
             result, src, reference_sql(sql), f"{work}/{name}-cmp")
         assert not only_spark and not only_sql and n_spark == n_sql, name
+
+
+RESTARTS = [
+    ("login_log", lambda: live.LoginFailureJob(), "result",
+     ["user_id", "first_seq", "first_fail_ts", "last_fail_ts", "n_fails"], "login_failures_stream"),
+    ("order_log", lambda: live.OrderTimeoutJob(), None,
+     ["order_id", "create_seq", "outcome", "create_ts", "deadline"], "order_timeouts_stream"),
+    ("ad_clicks", lambda: live.CappedClicksJob(), "result", ["window_end", "province", "cnt"],
+     "ad_clicks_capped_stream"),
+    ("access_log", lambda: live.HotPagesJob(), "late", ["seq", "event_time", "url", "wm"],
+     "late_events_stream"),
+]
+
+
+@pytest.mark.parametrize("feed,make,output,cols,sql", RESTARTS, ids=[r[0] for r in RESTARTS])
+def test_stateful_jobs_resume_after_a_stop(spark, data_dir, tmp_path, feed, make, output, cols, sql):
+    src = os.path.join(data_dir, "sf0.001")
+    feed_dir, job_dir = str(tmp_path / "feed"), str(tmp_path / "job")
+    os.makedirs(feed_dir)
+    split_feed(src, feed_dir, feed, 4, upto=1)
+    stream = live.stream_feed(spark, feed_dir, feed, f"{feed}-*.parquet")
+    run_to_end(spark, stream, make(), job_dir, finish=False)
+    split_feed(src, feed_dir, feed, 4)
+    stream = live.stream_feed(spark, feed_dir, feed, f"{feed}-*.parquet")
+    run_to_end(spark, stream, make(), job_dir)
+    if output is None:
+        result = read_output(spark, job_dir, "pay").select(*cols).unionByName(
+            read_output(spark, job_dir, "timeout").select(*cols))
+    else:
+        result = read_output(spark, job_dir, output).select(*cols)
+    n_spark, n_sql, only_spark, only_sql = differs_from_sql(result, src, reference_sql(sql),
+                                                           str(tmp_path))
+    assert not only_spark and not only_sql and n_spark == n_sql
