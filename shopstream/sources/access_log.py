@@ -17,17 +17,26 @@ from .feeds import FeedRead, read_feed, split_bad
 TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
 
 
+def _once(value, name: str):
+    """``value`` as column ``name``, computed once per row (see :func:`parse_access_log`)."""
+    return F.inline(F.array(F.struct(value.alias(name))))
+
+
 def parse_access_log(lines: DataFrame, line_col: str = "line", on_error: str = "drop") -> FeedRead:
     """Parse a DataFrame with ``seq`` and a raw ``line`` column into typed requests."""
     text = F.col(line_col)
     stripped = F.when(text.endswith("\r"), F.expr(f"substring({line_col}, 1, length({line_col}) - 1)")) \
         .otherwise(text)
-    fields = F.split(stripped, " ", -1)
+    # The split fields and the parsed time are each produced by a one-element generator.
+    # Catalyst does not push filters on generator output below the generator, so later
+    # filters (validity, method, window bounds) read the parsed values instead of
+    # inlining the split and the time parse into every predicate; filters on the fields
+    # alone still run before the time is parsed.
+    staged = lines.select("seq", text.alias("_line"), _once(F.split(stripped, " ", -1), "_f"))
     # The zone is fixed to UTC inside the pattern, so parsing ignores the session zone.
-    parsed_time = F.try_to_timestamp(F.concat(F.get(fields, 3), F.lit(" +0000")),
+    parsed_time = F.try_to_timestamp(F.concat(F.get(F.col("_f"), 3), F.lit(" +0000")),
                                      F.lit(TIME_PATTERN + " Z"))
-    staged = lines.select(
-        "seq", text.alias("_line"), fields.alias("_f"), parsed_time.alias("_t"))
+    staged = staged.select("seq", "_line", "_f", _once(parsed_time, "_t"))
     checks = [
         (F.col("_line").isNull(), "null line"),
         (F.size("_f") < 7, "fewer than 7 fields"),
