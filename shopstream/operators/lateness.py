@@ -10,17 +10,28 @@ exactly, whatever the micro-batch boundaries of a live run would be.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import duration_us, epoch_us, floor_div
 from .arrival import first_open_index, prefix_max
-from .ranking import top_n
+from .ranking import windowed_top_n
 from .windows import windowed_count
 
 MILLI_US = 1_000
 
 
+def _open_windows(df: DataFrame, slide_us: int, delay, lateness, closed_at_watermark: bool,
+                  prev_max_col: str | None) -> tuple[DataFrame, Column]:
+    """``df`` with the newest earlier event time, and each row's first open window index."""
+    marked = df if prev_max_col else prefix_max(df, "event_time", "_m")
+    m = F.col(prev_max_col or "_m")
+    if closed_at_watermark:
+        return marked, first_open_index(m, slide_us, 0)
+    grace = duration_us(delay) + duration_us(lateness) - MILLI_US
+    return marked, first_open_index(m, slide_us, grace)
+
+
 def counted_window_counts(df: DataFrame, keys: list[str], size, slide, delay="0 seconds",
                           lateness="0 seconds", closed_at_watermark: bool = False,
                           prev_max_col: str | None = None) -> DataFrame:
@@ -30,13 +41,8 @@ def counted_window_counts(df: DataFrame, keys: list[str], size, slide, delay="0
     once ``e <= M(r)``. Otherwise it is expired once ``e - 1 ms + lateness <= M(r) - delay``.
     """
     slide_us = duration_us(slide if slide is not None else size)
-    marked = df if prev_max_col else prefix_max(df, "event_time", "_m")
-    m = F.col(prev_max_col or "_m")
-    if closed_at_watermark:
-        first = first_open_index(m, slide_us, 0)
-    else:
-        grace = duration_us(delay) + duration_us(lateness) - MILLI_US
-        first = first_open_index(m, slide_us, grace)
+    marked, first = _open_windows(df, slide_us, delay, lateness, closed_at_watermark,
+                                  prev_max_col)
     return windowed_count(marked, keys, size, slide, first_index=first)
 
 
@@ -44,8 +50,8 @@ def hot_pages_with_lateness(requests: DataFrame, n: int = 5, size="10 minutes",
                             slide="5 seconds", delay="1 second",
                             lateness="1 minute") -> DataFrame:
     """Top URLs per window, counting late rows in every window they can still reach."""
-    counts = counted_window_counts(requests, ["url"], size, slide, delay, lateness)
-    return top_n(counts, "url", n)
+    marked, first = _open_windows(requests, duration_us(slide), delay, lateness, False, None)
+    return windowed_top_n(marked, "url", n, size, slide, first_index=first)
 
 
 def late_events(requests: DataFrame, size="10 minutes", slide="5 seconds", delay="1 second",

@@ -7,12 +7,12 @@ a window with fewer keys keeps what it has. The rank filter sits right on top of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import ranking_block
-from ..functions.time import duration_us, epoch_us
-from .traffic import item_view_counts, url_view_counts
+from ..functions.time import duration_us, epoch_us, floor_div
+from .windows import count_runs, index_bounds, windowed_count
 
 
 def top_n(counts: DataFrame, key: str, n: int = 5, partition: str = "window_end",
@@ -24,14 +24,56 @@ def top_n(counts: DataFrame, key: str, n: int = 5, partition: str = "window_end"
             .select(partition, F.col("rank").cast("int"), key, count_col))
 
 
+def windowed_top_n(df: DataFrame, key: str, n: int = 5, size="1 hour", slide="5 minutes",
+                   time_col: str = "event_time", first_index: Column | None = None,
+                   block: int | None = None) -> DataFrame:
+    """Top ``n`` keys per sliding window by row count: ``window_end, rank, key, cnt``.
+
+    Equals ``top_n(windowed_count(...))`` without expanding every key into every window
+    it touches. Windows are grouped into blocks of ``block`` consecutive windows. A key
+    present in all windows of a block counts at least its smallest count there in each
+    of them, so the ``n``-th largest of these minima is a floor under the ``n``-th count
+    of every window in the block. A key below the floor cannot rank, so only the count
+    runs at or above it are expanded to windows and sorted. Rare keys, which would
+    otherwise make up most of the expanded rows, are dropped per block first.
+    """
+    lo, hi, slide_us = index_bounds(size, slide, time_col, first_index)
+    per_window = max(1, duration_us(size) // slide_us)
+    if per_window <= 2:
+        return top_n(windowed_count(df, [key], size, slide, time_col, first_index), key, n)
+    b = block or max(2, per_window // 4)
+    runs = count_runs(df, [key], lo, hi)
+    pieces = (runs.select(key, "_j", "_next", "_level", F.explode(F.sequence(
+                  floor_div(F.col("_j"), b), floor_div(F.col("_next") - 1, b))).alias("_b"))
+              .select(key, "_b", "_level",
+                      F.greatest(F.col("_j"), F.col("_b") * b).alias("_from"),
+                      F.least(F.col("_next") - 1, F.col("_b") * b + (b - 1)).alias("_to")))
+    minima = (pieces.groupBy("_b", key)
+              .agg(F.min("_level").alias("_min"),
+                   F.sum(F.col("_to") - F.col("_from") + 1).alias("_covered"))
+              .where(F.col("_covered") == b))
+    best = Window.partitionBy("_b").orderBy(F.col("_min").desc())
+    floors = (minima.select("_b", "_min", F.row_number().over(best).alias("_r"))
+              .where(F.col("_r") <= n)
+              .groupBy("_b").agg(F.min("_min").alias("_floor"), F.count(F.lit(1)).alias("_k"))
+              .where(F.col("_k") == n).select("_b", "_floor"))
+    counts = (pieces.join(floors, "_b", "left")
+              .where(F.col("_floor").isNull() | (F.col("_level") >= F.col("_floor")))
+              .select(F.explode(F.sequence(F.col("_from"), F.col("_to"))).alias("_w"),
+                      key, F.col("_level").alias("cnt"))
+              .select(F.timestamp_micros(F.col("_w") * F.lit(slide_us)).alias("window_end"),
+                      key, "cnt"))
+    return top_n(counts, key, n)
+
+
 def hot_items(views: DataFrame, n: int = 5, size="1 hour", slide="5 minutes") -> DataFrame:
     """Top items per sliding window: ``window_end, rank, item_id, cnt``."""
-    return top_n(item_view_counts(views, size, slide), "item_id", n)
+    return windowed_top_n(views, "item_id", n, size, slide)
 
 
 def hot_pages(requests: DataFrame, n: int = 5, size="10 minutes", slide="5 seconds") -> DataFrame:
     """Top URLs per sliding window: ``window_end, rank, url, cnt``."""
-    return top_n(url_view_counts(requests, size, slide), "url", n)
+    return windowed_top_n(requests, "url", n, size, slide)
 
 
 def leaderboard_report(ranked: DataFrame, key: str, key_label: str | None = None,

@@ -28,10 +28,10 @@ def window_index_range(time_col: str, size_us: int, slide_us: int) -> tuple[Colu
     return floor_div(t, slide_us) + 1, floor_div(t + F.lit(size_us), slide_us)
 
 
-def count_index_ranges(df: DataFrame, keys: list[str], lo: Column, hi: Column,
-                       index_col: str = "j", count_col: str = "cnt") -> DataFrame:
-    """Rows ``(keys..., index_col, count_col)``: for every index ``j`` and key, the number
-    of input rows with ``lo <= j <= hi``; indexes with no row are absent."""
+def count_runs(df: DataFrame, keys: list[str], lo: Column, hi: Column) -> DataFrame:
+    """Runs of constant count: rows ``(keys..., _j, _next, _level)`` saying that for every
+    index ``_j <= j < _next`` exactly ``_level > 0`` input rows of the key have
+    ``lo <= j <= hi``. Indexes outside all runs have no row of the key."""
     deltas = (
         df.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
         .where(F.col("_lo") <= F.col("_hi"))
@@ -46,24 +46,40 @@ def count_index_ranges(df: DataFrame, keys: list[str], lo: Column, hi: Column,
         *keys, "_j",
         F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_level"),
         F.lead("_j").over(w).alias("_next"))
-    return levels.where(F.col("_level") > 0).select(
+    # The last change of a key always returns its level to 0, so every run has an end.
+    return levels.where(F.col("_level") > 0).select(*keys, "_j", "_next", "_level")
+
+
+def count_index_ranges(df: DataFrame, keys: list[str], lo: Column, hi: Column,
+                       index_col: str = "j", count_col: str = "cnt") -> DataFrame:
+    """Rows ``(keys..., index_col, count_col)``: for every index ``j`` and key, the number
+    of input rows with ``lo <= j <= hi``; indexes with no row are absent."""
+    return count_runs(df, keys, lo, hi).select(
         *keys,
         F.explode(F.sequence(F.col("_j"), F.col("_next") - 1)).alias(index_col),
         F.col("_level").alias(count_col))
 
 
+def index_bounds(size="1 hour", slide=None, time_col: str = "event_time",
+                 first_index: Column | None = None) -> tuple[Column, Column, int]:
+    """First and last window index of each row, and the slide in microseconds.
+    ``first_index`` optionally raises the first index."""
+    size_us = duration_us(size)
+    slide_us = duration_us(slide) if slide is not None else size_us
+    lo, hi = window_index_range(time_col, size_us, slide_us)
+    if first_index is not None:
+        lo = F.greatest(lo, first_index)
+    return lo, hi, slide_us
+
+
 def windowed_count(df: DataFrame, keys: list[str], size="1 hour", slide=None,
                    time_col: str = "event_time", first_index: Column | None = None,
                    count_col: str = "cnt") -> DataFrame:
     """Rows per window and key: ``window_end, keys..., count_col``. Empty windows give
     no row. ``first_index`` optionally raises each row's first window index (rows are
     then not counted in earlier windows)."""
-    size_us = duration_us(size)
-    slide_us = duration_us(slide) if slide is not None else size_us
-    lo, hi = window_index_range(time_col, size_us, slide_us)
-    if first_index is not None:
-        lo = F.greatest(lo, first_index)
-    if slide_us == size_us:
+    lo, hi, slide_us = index_bounds(size, slide, time_col, first_index)
+    if slide_us == duration_us(size):
         counted = (df.select(*keys, lo.alias("_lo"), hi.alias("_j"))
                    .where(F.col("_lo") <= F.col("_j"))
                    .groupBy("_j", *keys).agg(F.count(F.lit(1)).alias(count_col)))
@@ -77,13 +93,3 @@ def window_end_of(time_col: str, size="1 hour") -> Column:
     """End of the tumbling window of length ``size`` that holds ``time_col``."""
     size_us = duration_us(size)
     return F.timestamp_micros((floor_div(epoch_us(time_col), size_us) + 1) * F.lit(size_us))
-
-
-def expand_windows(df: DataFrame, size="1 hour", slide="5 minutes",
-                   time_col: str = "event_time") -> DataFrame:
-    """Copy each row into every window that holds it, adding ``window_end``. For small
-    ``size / slide`` ratios and row-level window work; counts use :func:`windowed_count`."""
-    size_us, slide_us = duration_us(size), duration_us(slide)
-    lo, hi = window_index_range(time_col, size_us, slide_us)
-    return df.withColumn(
-        "window_end", F.timestamp_micros(F.explode(F.sequence(lo, hi)) * F.lit(slide_us)))

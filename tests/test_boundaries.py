@@ -153,6 +153,32 @@ def test_ties_rank_lowest_ids_first(spark):
     assert late == [(1, 9, 2), (2, 8, 1)]
 
 
+@pytest.mark.parametrize("block", [None, 2, 5, 40])
+@pytest.mark.parametrize("n", [1, 3])
+def test_block_pruned_ranking_equals_brute_force(spark, block, n):
+    """A few steady keys set high floors; many rare keys and ties sit right at them."""
+    import random
+    rnd = random.Random(11)
+    rows = [(i, rnd.choice([1, 2, 3]), rnd.randint(0, 3000)) for i in range(300)]
+    rows += [(1000 + i, 10 + i % 40, rnd.randint(0, 3000)) for i in range(200)]
+    rows += [(2000 + i, 60 + i, t) for i, t in enumerate([900, 900, 905, 1800])]
+    rows += rows[:30]
+    df = with_event_time(spark.createDataFrame(rows, "seq long, k long, ts long"), "ts")
+    got = {(r.window_end, r.rank): (r.k, r.cnt) for r in
+           ranking.windowed_top_n(df, "k", n, "10 minutes", "30 seconds", block=block).collect()}
+    counts = {}
+    for _, k, t in rows:
+        for e in range(t // 30 * 30 + 30, t + 600 + 1, 30):
+            counts.setdefault(e, {}).setdefault(k, 0)
+            counts[e][k] += 1
+    want = {}
+    for e, per_key in counts.items():
+        order = sorted(per_key.items(), key=lambda kv: (-kv[1], kv[0]))[:n]
+        for rank, (k, c) in enumerate(order, 1):
+            want[(ts(e), rank)] = (k, c)
+    assert got == want
+
+
 def test_changelog_replays_to_next_ranking(spark):
     rows = [(i, 1, i % 7, 1, "pv", i * 50) for i in range(200)]
     ranked = ranking.hot_items(views_df(spark, rows))
