@@ -71,6 +71,13 @@ def hot_items(views: DataFrame, n: int = 5, size="1 hour", slide="5 minutes") ->
     return windowed_top_n(views, "item_id", n, size, slide)
 
 
+def hot_categories(views: DataFrame, n: int = 5, size="1 hour", slide="5 minutes") -> DataFrame:
+    """Top categories per sliding window: ``window_end, rank, category_id, cnt``. The
+    category-level view of :func:`hot_items`: a category's count is the views of all of
+    its items in the window."""
+    return windowed_top_n(views, "category_id", n, size, slide)
+
+
 def hot_pages(requests: DataFrame, n: int = 5, size="10 minutes", slide="5 seconds") -> DataFrame:
     """Top URLs per sliding window: ``window_end, rank, url, cnt``."""
     return windowed_top_n(requests, "url", n, size, slide)

@@ -22,6 +22,11 @@ def hot_items_sql(spark: SparkSession, tables_dir: str, view: str | None = None)
     return ranking.hot_items_sql(spark, name)
 
 
+def hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 5 viewed categories per 1 h window sliding 5 min."""
+    return ranking.hot_categories(feeds.views(spark, tables_dir))
+
+
 def hot_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 5 requested pages per 10 min window sliding 5 s."""
     return ranking.hot_pages(feeds.page_hits(spark, tables_dir))

@@ -36,6 +36,7 @@ QUERIES = [
     ("ad_fraud_share_daily", ads.ad_fraud_share_daily, "ad_fraud_share_daily"),
     ("hot_items", rankings.hot_items, "hot_items"),
     ("hot_items_sql", rankings.hot_items_sql, "hot_items"),
+    ("hot_categories", rankings.hot_categories, "hot_categories"),
     ("hot_pages", rankings.hot_pages, "hot_pages"),
     ("leaderboard_report", rankings.leaderboard_report, "leaderboard_report"),
     ("hot_pages_report", rankings.hot_pages_report, "hot_pages_report"),
