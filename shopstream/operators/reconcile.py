@@ -190,3 +190,19 @@ def reconciliation_by_channel_hourly(pays: DataFrame, receipts: DataFrame,
             .agg(F.count(F.lit(1)).alias("receipts"),
                  F.count("_hit").alias("matched"))
             .withColumn("unmatched", F.col("receipts") - F.col("matched")))
+
+
+def receipt_latency_hourly(pays: DataFrame, receipts: DataFrame, tolerance="5 seconds",
+                           size="1 hour") -> DataFrame:
+    """Receipt time minus payment time over matching pairs, per receipt channel and hour
+    of the payment: ``window_end, pay_channel, pairs, median_s, p95_s`` (seconds,
+    interpolated between the nearest values, rounded to milliseconds). The exact
+    percentile keeps a count per distinct latency, and matched latencies lie within the
+    tolerance, so its state stays small and merges across tasks even for a hot channel."""
+    pairs = matched_pairs(pays, receipts, tolerance)
+    latency = (epoch_us("receipt_ts") - epoch_us("pay_ts")) / F.lit(1_000_000.0)
+    return (pairs.groupBy(window_end_of("pay_ts", size).alias("window_end"), "pay_channel")
+            .agg(F.count(F.lit(1)).alias("pairs"),
+                 F.round(F.percentile(latency, 0.5), 3).alias("median_s"),
+                 F.round(F.percentile(latency, 0.95), 3).alias("p95_s")))
+

@@ -136,3 +136,20 @@ def behavior_funnel(events: DataFrame, size="1 hour") -> DataFrame:
     return grouped.withColumn(
         "buy_per_view",
         F.when(F.col("views") > 0, F.col("buys").cast("double") / F.col("views")))
+
+
+def channel_install_rates(events: DataFrame, size="1 hour") -> DataFrame:
+    """Per tumbling window and channel (null channels form their own group): clicks,
+    installs and uninstalls by exact behaviour name, installs per click and uninstalls
+    per install (null where the divisor is 0): ``window_end, channel, clicks, installs,
+    uninstalls, install_rate, uninstall_rate``."""
+    b = F.col("behavior")
+    return (events.groupBy(window_end_of("event_time", size).alias("window_end"), "channel")
+            .agg(F.count_if(b == "CLICK").alias("clicks"),
+                 F.count_if(b == "INSTALL").alias("installs"),
+                 F.count_if(b == "UNINSTALL").alias("uninstalls"))
+            .withColumn("install_rate", F.try_divide(F.col("installs").cast("double"),
+                                                     F.col("clicks")))
+            .withColumn("uninstall_rate", F.try_divide(F.col("uninstalls").cast("double"),
+                                                       F.col("installs"))))
+

@@ -48,3 +48,11 @@ def reconciliation_by_channel_hourly(spark: SparkSession, tables_dir: str) -> Da
     """Receipts per channel and hour, matched and unmatched."""
     pays, recs = _sides(spark, tables_dir)
     return reconcile.reconciliation_by_channel_hourly(pays, recs)
+
+
+def payment_receipt_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per receipt channel and payment hour: matched pairs and the median and 95th
+    percentile of receipt minus payment time."""
+    pays, recs = _sides(spark, tables_dir)
+    return reconcile.receipt_latency_hourly(pays, recs)
+

@@ -78,6 +78,12 @@ def channel_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.channel_behavior_counts(events)
 
 
+def channel_install_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per marketing channel and hour: clicks, installs, uninstalls, installs per click
+    and uninstalls per install."""
+    return traffic.channel_install_rates(feeds.channel_events(spark, tables_dir).valid)
+
+
 def pv_uv_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly page views, unique visitors and views per visitor."""
     return traffic.pv_uv(feeds.views(spark, tables_dir))

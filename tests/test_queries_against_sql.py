@@ -37,6 +37,9 @@ QUERIES = [
     ("hot_items", rankings.hot_items, "hot_items"),
     ("hot_items_sql", rankings.hot_items_sql, "hot_items"),
     ("hot_categories", rankings.hot_categories, "hot_categories"),
+    ("channel_install_rate_hourly", traffic.channel_install_rate_hourly,
+     "channel_install_rate_hourly"),
+    ("payment_receipt_latency", payments.payment_receipt_latency, "payment_receipt_latency"),
     ("hot_pages", rankings.hot_pages, "hot_pages"),
     ("leaderboard_report", rankings.leaderboard_report, "leaderboard_report"),
     ("hot_pages_report", rankings.hot_pages_report, "hot_pages_report"),
