@@ -14,7 +14,8 @@ BATCH = [
     logins.consecutive_login_failures, logins.consecutive_login_failures_by_status,
     orders.paid_orders, orders.order_timeouts_as_of, payments.reconcile_matched,
     payments.reconcile_one_to_one, payments.settled_orders, lateness.late_events,
-    lateness.out_of_order_events,
+    lateness.out_of_order_events, rankings.hot_categories, traffic.channel_install_rate_hourly,
+    payments.payment_receipt_latency,
 ]
 
 
@@ -36,6 +37,15 @@ def test_views_filter_and_columns_reach_the_scan(spark, data_dir):
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,category_id:int,behavior:string,ts:bigint>" in text
 
 
+def test_log_lines_are_split_and_parsed_once(spark, data_dir):
+    """Filters read the parsed fields; none repeats the split or the time parse."""
+    text = plan_text(rankings.hot_pages(spark, os.path.join(data_dir, "sf0.001")))
+    filters = [line for line in text.splitlines() if "Filter" in line]
+    assert filters
+    for line in filters:
+        assert "split(" not in line and "gettimestamp(" not in line, line
+
+
 def test_rankings_limit_before_the_shuffle(spark, data_dir):
     text = plan_text(rankings.hot_items(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in text and "Partial" in text
