@@ -507,6 +507,25 @@ def payment_reconciliation_stream(spark: SparkSession, tables_dir: str, work: st
             .unionByName(lonely_rec.select(*cols)))
 
 
+def reconciliation_alerts_stream(spark: SparkSession, tables_dir: str, work: str | None = None,
+                                 pay_files: str | None = None,
+                                 receipt_files: str | None = None) -> DataFrame:
+    """Provisional unmatched reports of the live reconciliation, as they are raised: a
+    payment or receipt still without a partner once the other feed's newest event time
+    is more than 5 s past it. ``side, seq, pay_id, event_time, batch`` (the micro-batch
+    that raised it). A partner arriving later can still match a reported row; the final
+    unmatched rows are those of :func:`payment_reconciliation_stream`."""
+    work = _work(spark, "reconciliation_alerts_stream", work)
+    stream = _payment_side(stream_feed(spark, tables_dir, "order_log", pay_files)).unionByName(
+        _receipt_side(stream_feed(spark, tables_dir, "receipt_log", receipt_files)))
+    run_to_end(spark, stream, ReconciliationJob(), work)
+    alerts = read_output(spark, work, "unmatched_alerts")
+    if alerts is None:
+        return spark.createDataFrame([], "side string, seq long, pay_id string, "
+                                         "event_time timestamp, batch long")
+    return alerts.select("side", "seq", "pay_id", "event_time", F.col("batch").cast("long"))
+
+
 def _page_hits(batch: DataFrame) -> DataFrame:
     return filters.page_requests(parse_access_log(batch).valid)
 

@@ -183,3 +183,22 @@ def test_stateful_jobs_resume_after_a_stop(spark, data_dir, tmp_path, feed, make
     n_spark, n_sql, only_spark, only_sql = differs_from_sql(result, src, reference_sql(sql),
                                                            str(tmp_path))
     assert not only_spark and not only_sql and n_spark == n_sql
+
+
+def test_alerts_stand_or_match_only_later(spark, chunked, work):
+    """Every alert is raised once, and its row either stays unmatched to the end or finds
+    its partner only in a later micro-batch than the one that raised it."""
+    src, dst = chunked
+    job = f"{work}/job"
+    alerts = live.reconciliation_alerts_stream(spark, dst, work=job,
+                                               pay_files="order_log-*.parquet",
+                                               receipt_files="receipt_log-*.parquet")
+    raised = {(r.side, r.seq): r.batch for r in alerts.collect()}
+    assert raised and alerts.count() == len(raised)
+    matched = read_output(spark, job, "matched")
+    first_match = {}
+    for r in matched.collect():
+        for key in (("payment", r.pay_seq), ("receipt", r.receipt_seq)):
+            first_match[key] = min(first_match.get(key, r.batch), r.batch)
+    assert all(first_match.get(key, batch + 1) > batch for key, batch in raised.items())
+
