@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.time import duration_us, epoch_us, local_day, with_event_time
+from ..functions.time import duration_us, epoch_us, floor_div, local_day, with_event_time
 from ..operators import filters, fraud, lateness, orders, reconcile
 from ..operators.arrival import first_open_index
 from ..operators.ranking import top_n
+from ..operators.traffic import running_rank
 from ..operators.windows import window_end_of, windowed_count
 from ..session import fresh_dir
 from ..sources.access_log import parse_access_log
@@ -200,7 +201,12 @@ def unique_visitors_stream(spark: SparkSession, tables_dir: str, work: str | Non
 
 
 class RunningVisitorJob(Handler):
-    """Emits the running UV of the hour at each visitor's first counted view."""
+    """Emits the running UV of the hour at each visitor's first counted view. New
+    visitors are numbered in arrival order per hour in slices of ``seq_slice`` arrival
+    numbers, so a busy hour of a large micro-batch is not numbered in one task."""
+
+    def __init__(self, seq_slice: int = 1 << 16):
+        self.seq_slice = seq_slice
 
     def on_batch(self, ctx: BatchContext, batch: DataFrame) -> None:
         views = _views(batch).persist()
@@ -216,10 +222,10 @@ class RunningVisitorJob(Handler):
             firsts = firsts.join(prior, "window_end", "left")
         else:
             firsts = firsts.withColumn("_prior", F.lit(None).cast("long"))
-        order = Window.partitionBy("window_end").orderBy("first_seq")
-        result = firsts.select("window_end", "user_id", "first_seq",
-                               (F.coalesce(F.col("_prior"), F.lit(0))
-                                + F.row_number().over(order)).cast("long").alias("running_uv"))
+        sliced = firsts.withColumn("_slice", floor_div(F.col("first_seq"), self.seq_slice))
+        result = running_rank(sliced, "window_end", ["first_seq"], "_slice", "_n").select(
+            "window_end", "user_id", "first_seq",
+            (F.coalesce(F.col("_prior"), F.lit(0)) + F.col("_n")).cast("long").alias("running_uv"))
         ctx.emit("result", result)
         ctx.put("pairs", ctx.spark.read.parquet(f"{ctx.work}/out/result/batch={ctx.batch_id}")
                 .select("window_end", "user_id"))

@@ -202,3 +202,16 @@ def test_alerts_stand_or_match_only_later(spark, chunked, work):
             first_match[key] = min(first_match.get(key, r.batch), r.batch)
     assert all(first_match.get(key, batch + 1) > batch for key, batch in raised.items())
 
+
+
+def test_running_visitor_numbers_over_small_slices(spark, chunked, work):
+    """Numbering new visitors in slices of 7 arrival numbers changes no number."""
+    src, dst = chunked
+    job = f"{work}/job"
+    stream = live.stream_feed(spark, dst, "user_behavior", "user_behavior-*.parquet")
+    run_to_end(spark, stream, live.RunningVisitorJob(seq_slice=7), job)
+    result = read_output(spark, job, "result").select("window_end", "user_id", "first_seq",
+                                                      "running_uv")
+    n_spark, n_sql, only_spark, only_sql = differs_from_sql(
+        result, src, reference_sql("running_unique_visitors_stream"), f"{work}/cmp")
+    assert not only_spark and not only_sql and n_spark == n_sql
