@@ -41,7 +41,9 @@ def windowed_top_n(df: DataFrame, key: str, n: int = 5, size="1 hour", slide="5
     per_window = max(1, duration_us(size) // slide_us)
     if per_window <= 2:
         return top_n(windowed_count(df, [key], size, slide, time_col, first_index), key, n)
-    b = block or max(2, per_window // 4)
+    # Blocks of one window length, but of at most 30 windows: shorter blocks hold more keys
+    # from end to end (a higher floor), longer ones cut each count run into fewer pieces.
+    b = block or max(2, min(per_window, 30))
     runs = count_runs(df, [key], lo, hi)
     pieces = (runs.select(key, "_j", "_next", "_level", F.explode(F.sequence(
                   floor_div(F.col("_j"), b), floor_div(F.col("_next") - 1, b))).alias("_b"))
