@@ -55,7 +55,12 @@ def split_bad(raw: DataFrame, checks: list[tuple[Column, str]], raw_text: Column
         valid = tagged.where(F.when(F.col("_reason").isNotNull(), F.raise_error(message))
                              .otherwise(F.lit(True)))
     else:
-        valid = tagged.where(F.col("_reason").isNull())
+        # "No check holds" (a null check does not hold) rather than "no reason": the same
+        # rows, but Catalyst turns null checks into IsNotNull filters that reach the scan.
+        passes = F.lit(True)
+        for bad, _ in checks:
+            passes = passes & ~F.coalesce(bad, F.lit(False))
+        valid = tagged.where(passes)
     quarantine = tagged.where(F.col("_reason").isNotNull()).select(
         "seq", F.col("_reason").alias("reason"), raw_text.alias("raw"))
     return valid.drop("_reason"), quarantine

@@ -32,7 +32,13 @@ def test_no_python_and_no_cartesian(spark, data_dir, query):
 
 
 def test_views_filter_and_columns_reach_the_scan(spark, data_dir):
-    text = plan_text(traffic.page_views(spark, os.path.join(data_dir, "sf0.001")))
+    # The scan's metadata is cut to 100 characters by default; show it whole.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        text = plan_text(traffic.page_views(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "IsNotNull(user_id)" in text and "IsNotNull(ts)" in text
     assert "EqualTo(behavior,pv)" in text
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,category_id:int,behavior:string,ts:bigint>" in text
 
