@@ -2,8 +2,9 @@
 
 One zstandard dictionary holds good labelled texts, the other bad ones. A text is
 compressed with each; the difference of the sizes, divided by their sum, says which kind
-it resembles. A logistic curve fitted on labelled texts that are not in the dictionaries turns the difference
-into a probability.
+it resembles. A logistic curve, fitted on labelled texts that are not in the dictionaries,
+turns the difference into a probability. The curve also weighs how far a text compresses at all,
+because a text that repeats itself suits both dictionaries equally.
 """
 
 from __future__ import annotations
@@ -18,42 +19,47 @@ from pyspark.sql import DataFrame
 from shopstream.llm.tables import schema_with
 
 #: Labelled texts used to build the dictionaries and fit the curve, at most (about).
-MAX_TRAINING_ROWS = 6000
+MAX_TRAINING_ROWS = 12000
 DICTIONARY_BYTES = 1 << 20
 LEVEL = 3
+#: About what a compressed text of no content takes.
+FRAME_BYTES = 20
 
 
 @dataclass
 class CompressionModel:
     good: bytes
     bad: bytes
-    slope: float = 0.0
-    offset: float = 0.0
+    curve: np.ndarray
 
-    def differences(self, texts: list[str | None]) -> np.ndarray:
-        """(size with the bad dictionary - size with the good one) / their sum, per text."""
+    def measures(self, texts: list[str | None]) -> np.ndarray:
+        """Per text: (size with the bad dictionary - size with the good one) / their sum; the
+        logarithm of the compressed part of the text (low for repetition); and 1."""
+        raw = [(text or "").encode() for text in texts]
         sizes = []
         for content in (self.bad, self.good):
             known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             known.precompute_compress(level=LEVEL)
             packer = zstandard.ZstdCompressor(dict_data=known, write_content_size=False)
-            sizes.append(np.array([len(packer.compress((t or "").encode())) for t in texts], dtype=float))
-        return (sizes[0] - sizes[1]) / (sizes[0] + sizes[1])
+            sizes.append(np.array([len(packer.compress(text)) for text in raw], dtype=float))
+        both = sizes[0] + sizes[1]
+        lengths = np.array([len(text) for text in raw], dtype=float)
+        return np.column_stack([(sizes[0] - sizes[1]) / both, np.log((both / 2 + FRAME_BYTES) / (lengths + FRAME_BYTES)),
+                                np.ones(len(raw))])
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.differences(texts) + self.offset, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.measures(texts) @ self.curve, -30, 30)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and offset of a logistic curve by Newton's method with a little shrinkage."""
-    scale = float(np.std(x)) or 1.0
-    design = np.column_stack([x / scale, np.ones(len(x))])
-    w = np.zeros(2)
+def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 60) -> np.ndarray:
+    """Weights of a logistic curve by Newton's method with a little shrinkage."""
+    scale = np.where(x.std(axis=0) > 0, x.std(axis=0), 1.0)
+    design, w = x / scale, np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        hessian = (design * (p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(2)
-        w += np.linalg.solve(hessian, design.T @ (y - p) - 1e-3 * w)
-    return float(w[0] / scale), float(w[1])
+        hessian = (design * (p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(len(w))
+        w += np.linalg.solve(hessian, design.T @ (y - p) - 1e-2 * w)
+    return w / scale
 
 
 def dictionary_of(texts: list[str], size: int = DICTIONARY_BYTES) -> bytes:
@@ -74,12 +80,12 @@ def fit(texts: list[str], labels: list[int]) -> CompressionModel:
     pools = [[t for t, use, label in zip(texts, half, labels) if use and label == kind] for kind in (1, 0)]
     if not all(pools):
         share = (y.sum() + 1) / (len(y) + 2)
-        return CompressionModel(b"", b"", 0.0, float(np.log(share / (1 - share))))
+        return CompressionModel(b"", b"", np.array([0.0, 0.0, np.log(share / (1 - share))]))
     size = min(DICTIONARY_BYTES, *(sum(len(t.encode()) + 1 for t in pool) for pool in pools))
-    model = CompressionModel(*(dictionary_of(pool, size) for pool in pools))
+    model = CompressionModel(*(dictionary_of(pool, size) for pool in pools), np.zeros(3))
     held = [t for t, use in zip(texts, half) if not use]
     if held:
-        model.slope, model.offset = fit_logistic(model.differences(held), y[~half])
+        model.curve = fit_logistic(model.measures(held), y[~half])
     return model
 
 

@@ -58,7 +58,7 @@ def document_quality_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 5, 0)
     model = compression.fit(*_training_rows(docs, read_table(spark, tables_dir, "labels"), "quality",
                                             held_out, compression.MAX_TRAINING_ROWS))
-    return _prediction(compression.score_documents(docs, model), held_out).drop("text")
+    return _prediction(compression.score_documents(docs, model).drop("text"), held_out)
 
 
 def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ tell where a document is toxic.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from dataclasses import dataclass
 
@@ -18,11 +19,11 @@ from pyspark.sql import DataFrame
 from shopstream.llm.tables import schema_with
 
 #: Labelled documents used for training, at most (about).
-MAX_TRAINING_ROWS = 6000
+MAX_TRAINING_ROWS = 12000
 MIN_DOCUMENTS = 5
-STEPS = 200
-#: Weights smaller than this are dropped from the trained model.
-LEAST_WEIGHT = 0.05
+STEPS = 150
+#: Pull of every weight towards 0 (an L1 penalty), which leaves a few hundred words.
+SHRINKAGE = 0.5
 #: Sentences from this score on are reported.
 OFFENDING = 0.5
 
@@ -55,19 +56,21 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     """Train on documents. With no toxic or no clean document, or none at all, every
     sentence gets the same small score."""
     y = np.array(labels, dtype=float)
-    split = [[part.split() for part in sentences(text)] for text in texts]
-    seen = Counter(word for parts in split for word in set().union(*parts))
+    seen = Counter()
+    for text in texts:
+        seen.update(set(b" ".join(sentences(text)).split()))
     number = {word: i for i, word in enumerate(sorted(w for w, n in seen.items() if n >= MIN_DOCUMENTS))}
     if not len(y) or y.min() == y.max() or not number:
         return ToxicityModel({}, -8.0)
-    words, sentence_of, doc_of = [], [], []
-    for doc, parts in enumerate(split):
-        for part in parts:
-            known = [number[w] for w in part if w in number]
-            words += known
-            sentence_of += [len(doc_of)] * len(known)
+    words, lengths, doc_of = array("i"), array("i"), array("i")
+    for doc, text in enumerate(texts):
+        for part in sentences(text):
+            before = len(words)
+            words.extend(number[word] for word in part.split() if word in number)
+            lengths.append(len(words) - before)
             doc_of.append(doc)
-    words, sentence_of, doc_of = map(np.array, (words, sentence_of, doc_of))
+    words, lengths, doc_of = map(np.asarray, (words, lengths, doc_of))
+    sentence_of = np.repeat(np.arange(len(doc_of), dtype=np.int32), lengths)
     w, pace = np.zeros(len(number) + 1), np.full(len(number) + 1, 1e-6)
     w[-1] = -5.0
     for _ in range(STEPS):
@@ -76,10 +79,11 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
         clean = np.exp(np.bincount(doc_of, np.log1p(-np.minimum(p, 1 - 1e-12)), len(y)))
         pull = np.where(y > 0, clean / np.maximum(1 - clean, 1e-9), -1.0)[doc_of] * p
         step = np.append(np.bincount(words, pull[sentence_of], len(number)), pull.sum())
-        step[:-1] -= 0.3 * np.sign(w[:-1]) * np.minimum(1, np.abs(w[:-1]) * 10)
         pace += step ** 2
-        w += 0.3 * step / np.sqrt(pace)
-    return ToxicityModel({word: float(w[i]) for word, i in number.items() if abs(w[i]) >= LEAST_WEIGHT}, float(w[-1]))
+        rate = 0.3 / np.sqrt(pace)
+        w += rate * step
+        w[:-1] = np.sign(w[:-1]) * np.maximum(np.abs(w[:-1]) - SHRINKAGE * rate[:-1], 0)
+    return ToxicityModel({word: float(w[i]) for word, i in number.items() if w[i]}, float(w[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
