@@ -1,6 +1,6 @@
 """Toxicity by multiple-instance learning: documents are labelled, sentences are scored.
 
-A sentence's score is a logistic function of its words. A document is toxic if any of its
+A sentence's score is a logistic function of its words and their stems. A document is toxic if any of its
 sentences is: the scores are combined by noisy-or, 1 - prod(1 - p). The word weights are trained
 through that combination from document labels alone, so afterwards the sentence scores
 tell where a document is toxic.
@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from shopstream.llm.tables import schema_with
 
 #: Labelled documents used for training, at most (about).
-MAX_TRAINING_ROWS = 12000
+MAX_TRAINING_ROWS = 8000
 MIN_DOCUMENTS = 5
-STEPS = 150
+STEM = 5
+STEPS = 120
 #: Pull of every weight towards 0 (an L1 penalty), which leaves a few hundred words.
 SHRINKAGE = 0.5
 #: Sentences from this score on are reported.
@@ -37,6 +38,12 @@ def sentences(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_FOLD).split(b"\n")
 
 
+def features(sentence: bytes) -> set[bytes]:
+    """The distinct words of a sentence, and the stems (first ``STEM`` bytes) of longer ones."""
+    words = set(sentence.split())
+    return words | {word[:STEM] + b"-" for word in words if len(word) > STEM}
+
+
 @dataclass
 class ToxicityModel:
     weights: dict[bytes, float]
@@ -44,7 +51,7 @@ class ToxicityModel:
 
     def sentence_scores(self, parts: list[bytes]) -> np.ndarray:
         get = self.weights.get
-        sums = [sum(get(word, 0.0) for word in part.split()) for part in parts]
+        sums = [sum(get(feature, 0.0) for feature in features(part)) for part in parts]
         return 1 / (1 + np.exp(-np.clip(np.array(sums) + self.bias, -30, 30)))
 
 
@@ -58,7 +65,7 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     y = np.array(labels, dtype=float)
     seen = Counter()
     for text in texts:
-        seen.update(set(b" ".join(sentences(text)).split()))
+        seen.update(features(b" ".join(sentences(text))))
     number = {word: i for i, word in enumerate(sorted(w for w, n in seen.items() if n >= MIN_DOCUMENTS))}
     if not len(y) or y.min() == y.max() or not number:
         return ToxicityModel({}, -8.0)
@@ -66,11 +73,11 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     for doc, text in enumerate(texts):
         for part in sentences(text):
             before = len(words)
-            words.extend(number[word] for word in part.split() if word in number)
+            words.extend(number[word] for word in features(part) if word in number)
             lengths.append(len(words) - before)
             doc_of.append(doc)
-    words, lengths, doc_of = map(np.asarray, (words, lengths, doc_of))
-    sentence_of = np.repeat(np.arange(len(doc_of), dtype=np.int32), lengths)
+    words, lengths, doc_of = (np.array(values, dtype=np.int64) for values in (words, lengths, doc_of))
+    sentence_of = np.repeat(np.arange(len(doc_of)), lengths)
     w, pace = np.zeros(len(number) + 1), np.full(len(number) + 1, 1e-6)
     w[-1] = -5.0
     for _ in range(STEPS):
