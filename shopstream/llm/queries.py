@@ -11,10 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import byte_bpe, compression, language, mixing, quality_rules, sharding, toxicity
+from shopstream.llm import byte_bpe, compression, language, mixing, quality_rules, repeats, sharding, toxicity
 from shopstream.llm.tables import bounded_sample, in_fold, read_table
 
 SHARDS = 40
+REPEAT_BYTES = 400
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
 #: Scores from this one on predict label 1.
 PREDICT_FROM = 0.3
@@ -96,3 +97,9 @@ def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return both.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when strings of 400 bytes that occur twice are removed."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.repeat_report(docs, REPEAT_BYTES)
