@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import byte_bpe, compression, language, mixing, quality_rules, repeats, sharding, toxicity
+from shopstream.llm import byte_bpe, compression, language, mixing, near_duplicates, quality_rules, repeats, sharding, toxicity
 from shopstream.llm.tables import bounded_sample, in_fold, read_table
 
 SHARDS = 40
@@ -103,3 +103,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document loses when strings of 400 bytes that occur twice are removed."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeats.repeat_report(docs, REPEAT_BYTES)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 80% of their word pairs, and the one that stays."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs, words=2, percent=80)

@@ -22,40 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.llm.hashes import ODD, ByteHashes, mixed_bits
 from shopstream.llm.tables import schema_with, stored, text_chunks
 
 GRAM = 32
 #: An anchor hash with more distinct contexts than this is split into single strings.
 MAX_CONTEXTS = 20_000
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
-_BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-
-
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ x >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ x >> np.uint64(29)
-
-
-class _Hashes:
-    """Hashes of any byte range of ``data``, from sums over its prefixes."""
-
-    def __init__(self, data: np.ndarray):
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE[data] * _powers(_ODD, len(data)), out=self.sums[1:])
-        self.back = _powers(_INVERSE, len(data) + 1)
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return _mixed((self.sums[end] - self.sums[start]) * self.back[start])
-
-
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     blocks = np.full(-(-len(x) // width) * width, np.iinfo(np.uint64).max, np.uint64)
     blocks[:len(x)] = x
@@ -70,7 +43,7 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     places relative to the text."""
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 6
-    hashes = _Hashes(data)
+    hashes = ByteHashes(data)
     places = np.arange(len(data) - GRAM + 1)
     grams = hashes.of(places, places + GRAM)
     lowest = _sliding_min(grams & np.uint64(0xFFFFFFFF00000000) | places.astype(np.uint64), length - GRAM + 1)
@@ -87,7 +60,7 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     first = np.flatnonzero(inside & (new | ~np.concatenate([[False], inside[:-1]])))
     last = np.flatnonzero(inside & np.concatenate([new[1:] | ~inside[1:], [True]]))
     at, text, end = at[first], owner[first], last + length
-    context = _mixed(hashes.of(first, end) + (at - first).astype(np.uint64) * _ODD + (end - first).astype(np.uint64))
+    context = mixed_bits(hashes.of(first, end) + (at - first).astype(np.uint64) * ODD + (end - first).astype(np.uint64))
     base = offsets[text]
     return text, first - base, end - base, at - base, grams[at].view(np.int64), context.view(np.int64)
 
