@@ -7,7 +7,8 @@ signatures differ in fewer than 2 x ``CHUNKS`` places, one of the chunks has one
 under a common key. At similarity 0.8 one pair in a thousand shares no key.
 
 Pairs are not listed within a group. Each member of a key's group is first compared with the group's
-lowest one, on the full sets. Then only pairs that share a key but not yet a component are compared.
+lowest one, on the full sets; where that leaves several parts, with one picked per key. Then only
+pairs that share a key but not yet a component are left to compare.
 """
 
 from __future__ import annotations
@@ -25,9 +26,11 @@ from shopstream.llm.tables import schema_with, stored, text_chunks
 
 CHUNKS = 8
 CHUNK = 7
-#: Pairs whose signatures differ in more places are not compared in full: five standard
-#: deviations above what similarity 0.8 gives.
-MOST_DIFFERENT = 26
+#: Pairs whose signatures differ in more places are not compared in full. At similarity 0.8
+#: they differ in 11, and in more than 23 once in five thousand.
+MOST_DIFFERENT = 23
+#: Shingle sets that a task keeps at hand.
+MOST_KEPT = 1000
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, CHUNKS * CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -118,13 +121,19 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
     second = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
 
     def compare(batches):
-        known: tuple[str, set] = ("", set())
+        known: dict[int, set] = {}
+
+        def known_set(node: int, text) -> set:
+            if node not in known:
+                if len(known) >= MOST_KEPT:
+                    known.clear()
+                known[node] = shingle_set(text.as_py(), words)
+            return known[node]
+
         for batch in batches:
             keep = []
-            for one, other in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
-                if known[0] != one:
-                    known = one, shingle_set(one, words)
-                x, y = known[1], shingle_set(other, words)
+            for a, b, text_a, text_b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), batch["text_a"], batch["text_b"]):
+                x, y = known_set(a, text_a), known_set(b, text_b)
                 both = len(x & y)
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, type=pa.bool_()))
@@ -138,6 +147,15 @@ def differences(one: str, other: str) -> Column:
         F.substring(F.col(one), i, 1) != F.substring(F.col(other), i, 1)).cast("int"))
 
 
+def unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The (key, node, part) of keys whose members the ``links`` leave in several parts."""
+    parts = connected_components(links)
+    placed = stored(members.select("key", "node").join(parts, "node", "left")
+                    .select("key", "node", F.coalesce("component", "node").alias("part")), "placed")
+    split = placed.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).filter("x <> y").select("key")
+    return placed.join(split, "key")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n_shingles, component_id (smallest doc_id that links lead to)
     and kept (the row's id is that one). A-Z count as a-z; words end at ASCII white space.
@@ -163,15 +181,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     wanted = members.select("node").distinct().join(nodes.select("node", "text_key"), "node")
     texts = stored(keyed.select("text_key", "text").join(wanted, "text_key").dropDuplicates(["node"]).select("node", "text"), "texts")
     links = stored(similar_pairs(firsts, texts, words, percent), "first-links")
-    part = connected_components(links)
-    placed = members.join(part, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
-    split = placed.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).filter("x <> y").select("key")
-    apart = stored(placed.join(split, "key").join(nodes.select("node", "symbols"), "node"), "apart")
+    apart = unsettled(members, links)
+    leaders = apart.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "node"), "node", "part")).alias("leader"))
+    seconds = apart.join(leaders, "key").filter("part <> leader.part").select(
+        F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b")).distinct()
+    links = links.union(stored(similar_pairs(stored(near(seconds), "second-pairs"), texts, words, percent), "second-links"))
+    apart = stored(unsettled(apart, links).join(nodes.select("node", "symbols"), "node"), "unsettled-members")
     left, right = (apart.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "part", "symbols"))) for side in "ab")
     rest = (left.join(right, (left["key"] == right["key"]) & (F.col("node_a") < F.col("node_b")) & (F.col("part_a") != F.col("part_b"))
                       & (differences("symbols_a", "symbols_b") <= MOST_DIFFERENT))
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(firsts, ["a", "b"], "left_anti"))
-    more = similar_pairs(rest, texts, words, percent)
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+    more = similar_pairs(stored(rest, "other-pairs"), texts, words, percent)
     parts = connected_components(links.union(more))
     grouped = nodes.join(parts, "node", "left").select("node", "lowest", F.coalesce("component", "node").alias("part"))
     names = grouped.groupBy("part").agg(F.min("lowest").alias("component_id"))

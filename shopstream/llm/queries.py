@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import byte_bpe, compression, language, mixing, near_duplicates, quality_rules, repeats, sharding, toxicity
+from shopstream.llm import (
+    byte_bpe, compression, embeddings, language, mixing, near_duplicates, quality_rules, repeats, sharding, toxicity)
 from shopstream.llm.tables import bounded_sample, in_fold, read_table
 
 SHARDS = 40
@@ -109,3 +110,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 80% of their word pairs, and the one that stays."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicates(docs, words=2, percent=80)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors with a cosine of 0.95 or more, grouped, and the one of each group that stays."""
+    return embeddings.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.95)
