@@ -157,7 +157,7 @@ def unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): n_shingles, component_id (smallest doc_id that links lead to)
+    """Per row of ``docs`` (doc_id, text): text_key (hash of the text), n_shingles, component_id (smallest doc_id that links lead to)
     and kept (the row's id is that one). A-Z count as a-z; words end at ASCII white space.
 
     Null texts and texts without words link with nothing. Rows with a null id get the component of
@@ -196,6 +196,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     grouped = nodes.join(parts, "node", "left").select("node", "lowest", F.coalesce("component", "node").alias("part"))
     names = grouped.groupBy("part").agg(F.min("lowest").alias("component_id"))
     named = grouped.join(names, "part").select("node", "component_id")
-    return rows.select("doc_id", "n_shingles", "node").join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", F.when(F.col("node").isNull(), F.col("doc_id"))).alias("component_id")
+    return rows.select("doc_id", "text_key", "n_shingles", "node").join(named, "node", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", F.when(F.col("node").isNull(), F.col("doc_id"))).alias("component_id")
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs``, all columns, with one row of each group of near duplicates: that of the smallest doc_id.
+    Texts without words form no groups and stay, except repeated rows. A group without any id keeps one row
+    per text."""
+    found = near_duplicates(docs.select("doc_id", "text"), words, percent)
+    stay = found.filter(F.col("kept") | F.col("component_id").isNull()).select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    return (keyed.join(stay, keyed["doc_id"].eqNullSafe(stay["_id"]) & (keyed["_text_key"] == stay["_key"]))
+            .dropDuplicates(["_id", "_key"]).select(*[keyed[c] for c in docs.columns]))

@@ -53,14 +53,14 @@ def text_features(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), len(text) - spaces, symbols, len(lines) - len(set(lines)), repeated
 
 
-def with_features(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the text, with the columns of ``FEATURES`` (replacing any so named)."""
-    kept = [c for c in docs.columns if c != text and c not in FEATURES]
+def with_features(docs: DataFrame, keep_text: bool) -> DataFrame:
+    """``docs`` with the columns of ``FEATURES`` (replacing any so named), with or without the text."""
+    kept = [c for c in docs.columns if (keep_text or c != "text") and c not in FEATURES]
     schema = schema_with(docs, kept, ", ".join(f"{name} long" for name in FEATURES))
 
     def measure(batches):
         for batch in batches:
-            rows = [text_features(t.as_py()) for t in batch.column(text)]
+            rows = [text_features(t.as_py()) for t in batch.column("text")]
             columns = [pa.array([row[i] for row in rows], type=pa.int64()) for i in range(len(FEATURES))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *columns],
                                              names=[*kept, *FEATURES])
@@ -160,11 +160,11 @@ def passes(cutoffs: dict[tuple[int, str], int]) -> Column:
     return ~out
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without texts, with ``FEATURES``, ``base_failed`` and ``kept``. Labels join on
+def judge_documents(docs: DataFrame, labels: DataFrame, keep_text: bool = False) -> DataFrame:
+    """``docs``, with or without texts, with ``FEATURES``, ``base_failed`` and ``kept``. Labels join on
     ``doc_id``; a document labelled twice counts as bad if any label says so. Without labels
     only the base rule rejects."""
-    measured = stored(with_features(docs), "quality-features")
+    measured = stored(with_features(docs, keep_text), "quality-features")
     marks = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     cutoffs = fit_cutoffs(measured.select("doc_id", *FEATURES).join(marks, "doc_id"))
     return measured.withColumn("base_failed", base_failed()).withColumn("kept", passes(cutoffs))

@@ -109,7 +109,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 80% of their word pairs, and the one that stays."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return near_duplicates.near_duplicates(docs, words=2, percent=80)
+    return near_duplicates.near_duplicates(docs, words=2, percent=80).drop("text_key")
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
