@@ -76,7 +76,7 @@ def fit(texts: list[str], labels: list[int]) -> CompressionModel:
     """A model from labelled texts. Half of them fill the dictionaries, the other half
     place the curve. With one class only, or none, every score is that class's share."""
     y = np.array(labels, dtype=float)
-    half = np.arange(len(y)) % 2 == 0
+    half = np.where(y == 1, np.cumsum(y == 1), np.cumsum(y != 1)) % 2 == 1  # of each kind
     pools = [[t for t, use, label in zip(texts, half, labels) if use and label == kind] for kind in (1, 0)]
     if not all(pools):
         share = (y.sum() + 1) / (len(y) + 2)

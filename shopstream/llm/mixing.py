@@ -20,7 +20,7 @@ from shopstream.llm.tables import stored
 
 MAX_WEIGHT = 4.0
 MAX_EPOCHS = 3
-DOCS_PER_SLICE = 20_000
+DOCS_PER_SLICE = 4_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
