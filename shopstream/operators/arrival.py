@@ -4,9 +4,9 @@ A feed's arrival order is its ``seq``. For a row r, ``M(r)`` is the largest even
 among rows that arrived before it. A bounded-disorder watermark is ``M(r) - delay``.
 
 ``M`` is a prefix maximum over the whole feed, which would need one ordered pass. It is
-computed in two levels instead: rows are cut into ranges of ``seq``; each range's maximum
-is a small table (one row per range, so its size is bounded by rows / rows_per_range)
-whose running maximum is broadcast back; inside a range a running window finishes the job.
+computed in two levels instead: rows are cut into ranges of ``seq`` of a fixed width; each range's
+maximum is a row of a small table, whose running maximum is joined back on the range; inside a
+range a running window finishes the job.
 """
 
 from __future__ import annotations
@@ -16,35 +16,21 @@ from pyspark.sql import functions as F
 
 from ..functions.time import duration_us, epoch_us, floor_div
 
-ROWS_PER_RANGE = 4_000_000
-# Below this many rows one range is cheaper than the extra pass over the range table.
-MIN_ROWS_TO_SPLIT = 100_000
+SEQ_PER_RANGE = 50_000
 
 
 def prefix_max(df: DataFrame, value_col: str, out_col: str = "prev_max",
-               order_col: str = "seq", rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+               order_col: str = "seq", seq_per_range: int = SEQ_PER_RANGE) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among rows with a smaller ``order_col``
     (null for the first row). Null values are ignored."""
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    n_rows = int(stats["n"] or 0)
-    n_ranges = max(1, -(-n_rows // rows_per_range))
-    if n_rows >= MIN_ROWS_TO_SPLIT:
-        n_ranges = max(n_ranges, df.sparkSession.sparkContext.defaultParallelism)
-    if n_ranges == 1 or stats["lo"] is None or stats["lo"] == stats["hi"]:
-        # A small feed: one running window, nothing to combine across ranges.
-        running = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out_col, F.max(value_col).over(running))
-    bucket = F.width_bucket(F.col(order_col), F.lit(stats["lo"]), F.lit(stats["hi"] + 1),
-                            F.lit(n_ranges))
-    ranged = df.withColumn("_range", bucket)
+    ranged = df.withColumn("_range", floor_div(F.col(order_col), seq_per_range))
     before = (ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
               .select("_range", F.max("_range_max").over(
                   Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
                   .alias("_before")))
     inside = Window.partitionBy("_range").orderBy(order_col) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    return (ranged.join(F.broadcast(before), "_range", "left")
+    return (ranged.join(before, "_range", "left")
             .withColumn(out_col, F.greatest(F.max(value_col).over(inside), F.col("_before")))
             .drop("_range", "_before"))
 

@@ -59,7 +59,7 @@ def windowed_top_n(df: DataFrame, key: str, n: int = 5, size="1 hour", slide="5
               .where(F.col("_r") <= n)
               .groupBy("_b").agg(F.min("_min").alias("_floor"), F.count(F.lit(1)).alias("_k"))
               .where(F.col("_k") == n).select("_b", "_floor"))
-    counts = (pieces.join(floors, "_b", "left")
+    counts = (pieces.join(F.broadcast(floors), "_b", "left")  # a row per block of calendar time
               .where(F.col("_floor").isNull() | (F.col("_level") >= F.col("_floor")))
               .select(F.explode(F.sequence(F.col("_from"), F.col("_to"))).alias("_w"),
                       key, F.col("_level").alias("cnt"))
@@ -164,7 +164,7 @@ touched AS (
   FROM (SELECT DISTINCT window_end, epoch FROM counts) t
 ),
 cumulative AS (
-  SELECT {hint}t.window_end, t.epoch, c.item_id, SUM(c.cnt) AS cnt
+  SELECT t.window_end, t.epoch, c.item_id, SUM(c.cnt) AS cnt
   FROM touched t JOIN counts c ON c.window_end = t.window_end AND c.epoch <= t.epoch
   GROUP BY t.window_end, t.epoch, c.item_id
 ),
@@ -186,27 +186,13 @@ FROM (SELECT * FROM previous EXCEPT ALL SELECT * FROM ranked) retracts
 """
 
 
-# Largest number of (window, epoch) rows broadcast to the item counts; beyond it the join
-# is a shuffle join on the window end, whose skewed partitions adaptive execution splits.
-BROADCAST_TOUCHED_ROWS = 1_000_000
-
-
 def ranking_changelog_by_arrival(spark, view: str, n: int = 5, size: str = "1 hour",
                                  slide: str = "5 minutes", epochs: int = 7) -> DataFrame:
     """Changelog of the trending-item ranking over ``epochs`` arrival ranges of ``view``
     (columns ``seq, item_id, behavior, event_time``): ``window_end, epoch, is_add, rank,
-    item_id, cnt``. The (window, epoch) table has at most one row per window of the time
-    span and epoch; it is broadcast when that bound is below ``BROADCAST_TOUCHED_ROWS``."""
-    stats = spark.table(view).agg(
-        F.min("seq").alias("lo"), F.max("seq").alias("hi"),
-        F.min(epoch_us("event_time")).alias("t0"), F.max(epoch_us("event_time")).alias("t1")).first()
+    item_id, cnt``."""
+    stats = spark.table(view).agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     lo = int(stats["lo"] or 0)
     hi = int(stats["hi"] or 0) + 1
-    size_us, slide_us = duration_us(size), duration_us(slide)
-    hint = ""
-    if stats["t0"] is not None:
-        windows = (stats["t1"] - stats["t0"]) // slide_us + size_us // slide_us + 2
-        if windows * int(epochs) <= BROADCAST_TOUCHED_ROWS:
-            hint = "/*+ BROADCAST(t) */ "
     return spark.sql(RANKING_CHANGELOG_SQL.format(view=view, n=int(n), size=size, slide=slide,
-                                                  lo=lo, hi=hi, epochs=int(epochs), hint=hint))
+                                                  lo=lo, hi=hi, epochs=int(epochs)))

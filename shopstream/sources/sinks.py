@@ -6,13 +6,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+
+from ..session import path_exists
 
 
 def write_tagged(df: DataFrame, tag_col: str, target: str, fmt: str = "parquet") -> None:
     """Write ``df`` to ``target`` split by ``tag_col`` (one sub-folder per label), so each
     label reads alone. A rerun replaces the folder's content; it never appends."""
-    df.write.mode("overwrite").format(fmt).partitionBy(tag_col).save(target)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt).partitionBy(tag_col).save(target)
 
 
 def read_tagged(spark: SparkSession, target: str, columns: list[str], schema=None,
@@ -46,10 +47,7 @@ def upsert_window_counts(spark: SparkSession, updates: DataFrame, target: str,
               .withColumn("_r", F.row_number().over(
                   Window.partitionBy(key).orderBy(F.col("_v").desc(), F.col(value).desc())))
               .where(F.col("_r") == 1).drop("_r"))
-    try:
-        current = spark.read.parquet(target)
-    except AnalysisException:
-        current = None
+    current = spark.read.parquet(target) if path_exists(spark, target) else None
     if current is not None and "_v" in current.columns:
         old = current.select(key, F.col("_v").alias("_old"))
         latest = (latest.join(old, key, "left")

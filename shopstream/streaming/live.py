@@ -33,14 +33,15 @@ from .runner import (BatchContext, Handler, batch_max_us, read_output, run_to_en
 FAR_PAST = -(1 << 62)
 
 
-def stream_feed(spark: SparkSession, folder: str, name: str, files: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Feed ``name`` read as a stream from Parquet files in ``folder`` (by default the
-    file ``<name>.parquet``), one file per micro-batch."""
-    return (spark.readStream.schema(schemas.FEEDS[name])
-            .option("pathGlobFilter", files or f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+def stream_feed(spark: SparkSession, folder: str, name: str, files: str | None = None) -> DataFrame:
+    """Feed ``name`` read as a stream from ``folder``. By default the table ``<name>.parquet``, one file or a
+    folder of part files, whose present content is one micro-batch: part files have no order. With a
+    pattern ``files``, the files that match it, one per micro-batch in the order they were delivered."""
+    reader = spark.readStream.schema(schemas.FEEDS[name])
+    if files is None:
+        # A pattern, because a stream takes no path of a single file.
+        return reader.parquet(f"{folder}/{name}.parque[t]")
+    return reader.option("pathGlobFilter", files).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
 def _max(a, b):
@@ -284,7 +285,10 @@ class CappedClicksJob(Handler):
         ctx.save_high_water_mark(newest)
         self.windows.close(ctx, carried, newest)
         self.windows.compact(ctx, newest)
-        ctx.compact("counters", F.lit(True))
+        if newest is not None:
+            # A day's counters go a day after it ended; clicks that are later still start a new count.
+            today = local_day(F.timestamp_micros(F.lit(newest)))
+            ctx.compact("counters", F.col("day") >= F.date_sub(today, 1))
         used.unpersist()
 
     def finish(self, ctx: BatchContext) -> None:

@@ -22,20 +22,19 @@ from pyspark.sql import functions as F
 
 from ..functions.time import epoch_us
 from ..operators.arrival import prefix_max
+from ..session import path_exists
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+#: Batch id under which the end of the input writes its results. A job that resumes with more input
+#: does not see them as state, and its own end replaces them.
+FINAL_BATCH = 1 << 40
 
 
 class BatchContext:
     """State and output access for one micro-batch (or the final flush)."""
 
-    def __init__(self, spark: SparkSession, work: str, batch_id: int):
+    def __init__(self, spark: SparkSession, work: str, batch_id: int, written: dict | None = None):
+        self.written = {} if written is None else written  # state folders made in this run
         self.spark = spark
         self.work = work
         self.batch_id = batch_id
@@ -45,7 +44,10 @@ class BatchContext:
 
     def put(self, name: str, df: DataFrame, kind: str = "state") -> None:
         """Write this batch's partition of table ``name``, replacing a previous attempt."""
-        df.write.mode("overwrite").parquet(f"{self._base(kind, name)}/batch={self.batch_id}")
+        path = f"{self._base(kind, name)}/batch={self.batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        if kind == "state":
+            self.written[name, self.batch_id] = path
 
     def emit(self, name: str, df: DataFrame) -> None:
         """Write this batch's rows of output ``name``."""
@@ -68,10 +70,11 @@ class BatchContext:
     def read(self, name: str, kind: str = "state", include_current: bool = False) -> DataFrame | None:
         """Rows of table ``name`` from earlier batches (and this one if asked), with
         their ``batch`` id; None before the first write. If the table was compacted,
-        the newest snapshot stands for all batches up to it."""
+        the newest snapshot stands for all batches up to it. A batch never reads its own
+        snapshot, so one that is replayed starts from the same state as before."""
         upper = self.batch_id if include_current else self.batch_id - 1
         snapshots = [(k, p) for k, p in self._batches(self._base(kind, name + "__compact"), "upto")
-                     if k <= upper]
+                     if k < self.batch_id]
         since = snapshots[-1][0] if snapshots else -1
         paths = [p for k, p in self._batches(self._base(kind, name), "batch") if since < k <= upper]
         parts = []
@@ -96,6 +99,26 @@ class BatchContext:
         if current is not None:
             target = f"{self._base('state', name + '__compact')}/upto={self.batch_id}"
             current.where(keep).write.mode("overwrite").parquet(target)
+            self.written[name, "upto"] = self.batch_id
+
+    def drop_replaced(self) -> None:
+        """Delete state folders of this run that a snapshot of a finished batch stands for."""
+        for name, batch in list(self.written):
+            upto = self.written.get((name, "upto"), -1)
+            if batch != "upto" and batch <= upto < self.batch_id:
+                path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.written.pop((name, batch)))
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    def check_arrival(self, batch: DataFrame) -> None:
+        """Stop if ``batch`` holds arrivals older than those of earlier batches: every rule that
+        looks back would silently miss them."""
+        first, last = batch.agg(F.min("seq"), F.max("seq")).first()
+        before = self.read("arrivals")
+        newest = before.agg(F.max("last")).first()[0] if before is not None else None
+        if None not in (first, newest) and first <= newest:
+            raise ValueError(f"seq {first} arrived after seq {newest}: deliver the files of a feed in order of "
+                             "seq, or all in one batch")
+        self.put("arrivals", self.spark.createDataFrame([(last,)], "last long"))
 
     def high_water_mark(self) -> int | None:
         """Newest event time (epoch microseconds) of all earlier batches."""
@@ -139,8 +162,14 @@ def run_to_end(spark: SparkSession, stream: DataFrame, handler: Handler, work: s
     """Run ``stream`` through ``handler`` over all input available now, then (with
     ``finish``) close what is open. Returns the number of the next batch. Running again
     with the same ``work`` folder resumes from Spark's checkpoint there."""
+    written: dict = {}
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        handler.on_batch(BatchContext(spark, work, int(batch_id)), batch)
+        context = BatchContext(spark, work, int(batch_id), written)
+        context.drop_replaced()
+        if "side" not in batch.columns:  # two feeds in one stream number their rows separately
+            context.check_arrival(batch)
+        handler.on_batch(context, batch)
 
     query = (stream.writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{work}/checkpoint")
@@ -149,13 +178,13 @@ def run_to_end(spark: SparkSession, stream: DataFrame, handler: Handler, work: s
     query.awaitTermination()
     progress = query.lastProgress
     next_batch = int(progress["batchId"]) + 1 if progress else 0
-    marks = BatchContext(spark, work, 1 << 40).read("hwm")
+    marks = BatchContext(spark, work, FINAL_BATCH).read("hwm")
     if marks is not None:
         last = marks.agg(F.max("batch").alias("b")).first()["b"]
         if last is not None:
             next_batch = max(next_batch, int(last) + 1)
     if finish:
-        handler.finish(BatchContext(spark, work, next_batch))
+        handler.finish(BatchContext(spark, work, FINAL_BATCH))
     return next_batch
 
 

@@ -343,7 +343,7 @@ def test_prefix_max_over_many_ranges_equals_brute_force(spark):
     rnd = random.Random(5)
     rows = [(s, rnd.randint(0, 1000)) for s in rnd.sample(range(10_000), 500)]
     df = spark.createDataFrame(rows, "seq long, v long")
-    got = {r.seq: r.pm for r in arrival.prefix_max(df, "v", "pm", rows_per_range=37).collect()}
+    got = {r.seq: r.pm for r in arrival.prefix_max(df, "v", "pm", seq_per_range=370).collect()}
     best = None
     for seq, v in sorted(rows):
         assert got[seq] == best

@@ -47,3 +47,11 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, tmp_path):
     upsert_window_counts(spark, first, target)
     got = sorted(tuple(r) for r in read_window_counts(spark, target).collect())
     assert got == [(e1, 3), (e2, 5)]
+
+
+def test_rerun_without_a_label_drops_its_rows(spark, work):
+    from shopstream.sources.sinks import read_tagged, write_tagged
+    rows = spark.createDataFrame([(1, "pay"), (2, "timeout")], "order_id long, tag string")
+    write_tagged(rows, "tag", f"{work}/tagged")
+    write_tagged(rows.where("tag = 'pay'"), "tag", f"{work}/tagged")
+    assert [tuple(r) for r in read_tagged(spark, f"{work}/tagged", ["order_id", "tag"]).collect()] == [(1, "pay")]

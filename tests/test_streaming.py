@@ -91,7 +91,8 @@ def test_restart_resumes_without_loss_or_double_counting(spark, data_dir, tmp_pa
     assert not only_spark and not only_sql and n_spark == n_sql
 
 
-def test_replayed_batch_changes_nothing(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("batch_id", [0, 15])  # the latter also writes a snapshot of the state
+def test_replayed_batch_changes_nothing(spark, data_dir, tmp_path, batch_id):
     from shopstream.sources.feeds import read_feed
     from shopstream.streaming.runner import BatchContext
     src = os.path.join(data_dir, "sf0.001")
@@ -99,8 +100,8 @@ def test_replayed_batch_changes_nothing(spark, data_dir, tmp_path):
     job = live.WindowCountJob(live._views, [], "1 hour", None, count_col="pv")
     work = str(tmp_path / "job")
     for _ in range(2):
-        job.on_batch(BatchContext(spark, work, 0), batch)
-    job.finish(BatchContext(spark, work, 1))
+        job.on_batch(BatchContext(spark, work, batch_id), batch)
+    job.finish(BatchContext(spark, work, batch_id + 1))
     result = read_output(spark, work, "result").select("window_end", "pv")
     n_spark, n_sql, only_spark, only_sql = differs_from_sql(
         result, src, reference_sql("page_views_stream"), str(tmp_path))
@@ -215,3 +216,18 @@ def test_running_visitor_numbers_over_small_slices(spark, chunked, work):
     n_spark, n_sql, only_spark, only_sql = differs_from_sql(
         result, src, reference_sql("running_unique_visitors_stream"), f"{work}/cmp")
     assert not only_spark and not only_sql and n_spark == n_sql
+
+
+def test_table_of_part_files_is_read_whole(spark, data_dir, work):
+    src = os.path.join(data_dir, "sf0.001")
+    spark.read.parquet(f"{src}/user_behavior.parquet").repartition(3).write.parquet(f"{work}/t/user_behavior.parquet")
+    result = live.page_views_stream(spark, f"{work}/t", work=f"{work}/job")
+    n_spark, n_sql, only_spark, only_sql = differs_from_sql(result, src, reference_sql("page_views_stream"), work)
+    assert not only_spark and not only_sql and n_spark == n_sql
+
+
+def test_older_arrivals_in_a_later_batch_stop_the_job(spark, work):
+    from shopstream.streaming.runner import BatchContext
+    BatchContext(spark, work, 0).check_arrival(spark.range(5, 9).toDF("seq"))
+    with pytest.raises(ValueError, match="in order of"):
+        BatchContext(spark, work, 1).check_arrival(spark.range(3, 5).toDF("seq"))
