@@ -9,6 +9,10 @@ under a common key. At similarity 0.8 one pair in a thousand shares no key.
 Pairs are not listed within a group. Each member of a key's group is first compared with the group's
 lowest one, on the full sets; where that leaves several parts, with one picked per key. Then only
 pairs that share a key but not yet a component are left to compare.
+
+Each set also has a parity sketch: how many of its shingles fall into each of ``PARITY_BITS`` buckets, odd or
+even. Two sets differ in at least as many shingles as buckets, which rules out most pairs just below
+the wanted similarity without reading their texts, and never one at or above it.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ CHUNK = 7
 #: Pairs whose signatures differ in more places are not compared in full. At similarity 0.8
 #: they differ in 11, and in more than 23 once in five thousand.
 MOST_DIFFERENT = 23
+PARITY_BITS = 512
 #: Shingle sets that a task keeps at hand.
 MOST_KEPT = 1000
 
@@ -73,6 +78,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return low >> np.uint64(32)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether each bucket holds an odd number of the set's shingles, 64 buckets to a long."""
+    buckets = (shingles >> np.uint64(32)).astype(np.int64) % PARITY_BITS
+    return np.packbits(np.bincount(buckets, minlength=PARITY_BITS).astype(np.uint8) & 1).view(np.int64)
+
+
 def chunk_keys(symbols: np.ndarray) -> np.ndarray:
     """One key per chunk and left-out symbol, for signatures in rows."""
     parts = mixed_bits(symbols * ODD + np.arange(1, len(_FACTORS) + 1, dtype=np.uint64)).reshape(-1, CHUNKS, CHUNK)
@@ -80,28 +91,32 @@ def chunk_keys(symbols: np.ndarray) -> np.ndarray:
     return mixed_bits(rest + np.arange(CHUNKS * CHUNK, dtype=np.uint64).reshape(CHUNKS, CHUNK)).reshape(len(symbols), -1)
 
 
+def long_lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)), pa.array(rows.ravel()))
+
+
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """``docs`` (doc_id, text) as (doc_id, text_key, n_shingles, node, symbols, keys). ``node`` stands for the set of
-    shingles; texts without words have none. ``symbols`` keeps 8 bits of each symbol."""
-    schema = schema_with(docs, ["doc_id", "text_key"], "n_shingles long, node long, symbols binary, keys array<long>")
+    """``docs`` (doc_id, text) as (doc_id, text_key, n_shingles, node, symbols, parity, keys). ``node`` stands for the
+    set of shingles; texts without words have none. ``symbols`` keeps 8 bits of each symbol."""
+    schema = schema_with(docs, ["doc_id", "text_key"], "n_shingles long, node long, symbols binary, parity array<long>, keys array<long>")
 
     def sketch(batches):
         for batch in batches:
             for first, end, data, offsets in text_chunks(batch):
-                sizes, nodes, rows = [], [], []
+                sizes, nodes, rows, parities = [], [], [], []
                 for shingles in shingle_hashes(data, offsets, words):
                     sizes.append(len(shingles))
                     whole = mixed_bits(mixed_bits(shingles * ODD).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles)))
                     nodes.append(int(whole.view(np.int64)[0]) if len(shingles) else None)
                     rows.append(signature(shingles))
+                    parities.append(parity_sketch(shingles))
                 symbols = np.array(rows)
                 keys = chunk_keys(symbols).view(np.int64)
-                width = keys.shape[1]
                 yield pa.RecordBatch.from_arrays([
                     *(batch.column(c).slice(first, end - first) for c in ("doc_id", "text_key")),
                     pa.array(sizes, type=pa.int64()), pa.array(nodes, type=pa.int64()),
                     pa.array([row.tobytes() for row in symbols.astype(np.uint8)], type=pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, width, dtype=np.int32)), pa.array(keys.ravel()))],
+                    long_lists(np.array(parities)), long_lists(keys)],
                     names=schema.names)
 
     return docs.select("doc_id", "text_key", "text").mapInArrow(sketch, schema)
@@ -141,10 +156,14 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
     return pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def differences(one: str, other: str) -> Column:
-    """In how many places two signatures of bytes differ."""
-    return F.aggregate(F.sequence(F.lit(1), F.lit(CHUNKS * CHUNK)), F.lit(0), lambda n, i: n + (
-        F.substring(F.col(one), i, 1) != F.substring(F.col(other), i, 1)).cast("int"))
+def may_be_similar(one: str, other: str, percent: int) -> Column:
+    """Whether the sketches of two sets leave room for ``percent`` similarity. Sets of m and n shingles that differ in d
+    have it if d * (100 + percent) <= (m + n) * (100 - percent)."""
+    a, b = F.col(one), F.col(other)
+    odd = sum((F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    places = F.aggregate(F.sequence(F.lit(1), F.lit(CHUNKS * CHUNK)), F.lit(0), lambda n, i: n + (
+        F.substring(a["symbols"], i, 1) != F.substring(b["symbols"], i, 1)).cast("int"))
+    return (odd * (100 + percent) <= (a["n_shingles"] + b["n_shingles"]) * (100 - percent)) & (places <= MOST_DIFFERENT)
 
 
 def unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -165,16 +184,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     rows = stored(sketches(keyed, words), "sketches")
     nodes = stored(rows.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("lowest"), F.min("text_key").alias("text_key"), F.min("symbols").alias("symbols")), "nodes")
+        F.min("doc_id").alias("lowest"), F.min("text_key").alias("text_key"),
+        F.min(F.struct("symbols", "parity", "n_shingles")).alias("sketch")), "nodes")
     indexed = rows.filter("node is not null").select(F.explode("keys").alias("key"), "node")
     shared = indexed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     members = stored(indexed.join(shared.select("key", "low"), "key").distinct(), "index-members")
 
     def near(pairs: DataFrame) -> DataFrame:
-        """Pairs with signatures close enough to be worth a comparison in full."""
-        marks = nodes.select("node", "symbols")
-        with_marks = (pairs.join(marks.toDF("a", "mark_a"), "a").join(marks.toDF("b", "mark_b"), "b"))
-        return with_marks.filter(differences("mark_a", "mark_b") <= MOST_DIFFERENT).select("a", "b")
+        """Pairs with sketches close enough to be worth a comparison in full."""
+        known = nodes.select("node", "sketch")
+        with_sketches = pairs.join(known.toDF("a", "sketch_a"), "a").join(known.toDF("b", "sketch_b"), "b")
+        return with_sketches.filter(may_be_similar("sketch_a", "sketch_b", percent)).select("a", "b")
 
     firsts = stored(near(members.filter("node <> low").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()),
                     "first-pairs")
@@ -186,10 +206,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     seconds = apart.join(leaders, "key").filter("part <> leader.part").select(
         F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b")).distinct()
     links = links.union(stored(similar_pairs(stored(near(seconds), "second-pairs"), texts, words, percent), "second-links"))
-    apart = stored(unsettled(apart, links).join(nodes.select("node", "symbols"), "node"), "unsettled-members")
-    left, right = (apart.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "part", "symbols"))) for side in "ab")
+    apart = stored(unsettled(apart, links).join(nodes.select("node", "sketch"), "node"), "unsettled-members")
+    left, right = (apart.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "part", "sketch"))) for side in "ab")
     rest = (left.join(right, (left["key"] == right["key"]) & (F.col("node_a") < F.col("node_b")) & (F.col("part_a") != F.col("part_b"))
-                      & (differences("symbols_a", "symbols_b") <= MOST_DIFFERENT))
+                      & may_be_similar("sketch_a", "sketch_b", percent))
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     more = similar_pairs(stored(rest, "other-pairs"), texts, words, percent)
     parts = connected_components(links.union(more))
