@@ -4,7 +4,7 @@ A text is its set of word shingles. Its signature has ``CHUNKS`` x ``CHUNK`` sym
 lowest hash of the set under one hash function; similar sets agree in most symbols. If two
 signatures differ in fewer than 2 x ``CHUNKS`` places, one of the chunks has one error at most
 (pigeonhole). So each chunk is indexed with each of its symbols left out, and all such pairs meet
-under a common key. At similarity 0.8 one pair in a thousand shares no key.
+under a common key. At similarity 0.8 one pair in 130 million shares no key, and fewer above it.
 
 Pairs are not listed within a group. Each member of a key's group is first compared with the group's
 lowest one, on the full sets; where that leaves several parts, with one picked per key. Then only
@@ -28,11 +28,9 @@ from shopstream.llm.components import connected_components
 from shopstream.llm.hashes import ODD, ByteHashes, mixed_bits
 from shopstream.llm.tables import schema_with, stored, text_chunks
 
-CHUNKS = 8
-CHUNK = 7
-#: Pairs whose signatures differ in more places are not compared in full. At similarity 0.8
-#: they differ in 11, and in more than 23 once in five thousand.
-MOST_DIFFERENT = 23
+#: A pair of similarity s is missed with probability (1 - s^CHUNK - CHUNK (1 - s) s^(CHUNK - 1))^CHUNKS.
+CHUNKS = 14
+CHUNK = 5
 PARITY_BITS = 512
 #: Shingle sets that a task keeps at hand.
 MOST_KEPT = 1000
@@ -96,9 +94,9 @@ def long_lists(rows: np.ndarray) -> pa.ListArray:
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """``docs`` (doc_id, text) as (doc_id, text_key, n_shingles, node, symbols, parity, keys). ``node`` stands for the
-    set of shingles; texts without words have none. ``symbols`` keeps 8 bits of each symbol."""
-    schema = schema_with(docs, ["doc_id", "text_key"], "n_shingles long, node long, symbols binary, parity array<long>, keys array<long>")
+    """``docs`` (doc_id, text) as (doc_id, text_key, n_shingles, node, parity, keys). ``node`` stands for the
+    set of shingles; texts without words have none."""
+    schema = schema_with(docs, ["doc_id", "text_key"], "n_shingles long, node long, parity array<long>, keys array<long>")
 
     def sketch(batches):
         for batch in batches:
@@ -110,12 +108,10 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                     nodes.append(int(whole.view(np.int64)[0]) if len(shingles) else None)
                     rows.append(signature(shingles))
                     parities.append(parity_sketch(shingles))
-                symbols = np.array(rows)
-                keys = chunk_keys(symbols).view(np.int64)
+                keys = chunk_keys(np.array(rows)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     *(batch.column(c).slice(first, end - first) for c in ("doc_id", "text_key")),
                     pa.array(sizes, type=pa.int64()), pa.array(nodes, type=pa.int64()),
-                    pa.array([row.tobytes() for row in symbols.astype(np.uint8)], type=pa.binary()),
                     long_lists(np.array(parities)), long_lists(keys)],
                     names=schema.names)
 
@@ -161,9 +157,7 @@ def may_be_similar(one: str, other: str, percent: int) -> Column:
     have it if d * (100 + percent) <= (m + n) * (100 - percent)."""
     a, b = F.col(one), F.col(other)
     odd = sum((F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i])) for i in range(PARITY_BITS // 64)), F.lit(0))
-    places = F.aggregate(F.sequence(F.lit(1), F.lit(CHUNKS * CHUNK)), F.lit(0), lambda n, i: n + (
-        F.substring(a["symbols"], i, 1) != F.substring(b["symbols"], i, 1)).cast("int"))
-    return (odd * (100 + percent) <= (a["n_shingles"] + b["n_shingles"]) * (100 - percent)) & (places <= MOST_DIFFERENT)
+    return odd * (100 + percent) <= (a["n_shingles"] + b["n_shingles"]) * (100 - percent)
 
 
 def unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -185,7 +179,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rows = stored(sketches(keyed, words), "sketches")
     nodes = stored(rows.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("lowest"), F.min("text_key").alias("text_key"),
-        F.min(F.struct("symbols", "parity", "n_shingles")).alias("sketch")), "nodes")
+        F.min(F.struct("parity", "n_shingles")).alias("sketch")), "nodes")
     indexed = rows.filter("node is not null").select(F.explode("keys").alias("key"), "node")
     shared = indexed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     members = stored(indexed.join(shared.select("key", "low"), "key").distinct(), "index-members")

@@ -215,3 +215,12 @@ def test_near_duplicates_match_brute_force(docs, rows, none, width):
     if width == 5:
         assert near_duplicates.one_per_group(docs).columns == docs.columns
         assert near_duplicates.near_duplicates(none).count() == 0
+
+
+def test_pairs_at_the_least_similarity_are_all_linked(spark):
+    """Made-up pairs that share 40 of 50 words, in groups of two, so no other link can stand in."""
+    pairs = 12_000
+    texts = [(2 * i + side, " ".join([f"w{i}x{n}" for n in range(40)] + [f"w{i}{'yz'[side]}{n}" for n in range(5)]))
+             for i in range(pairs) for side in (0, 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), words=1)
+    assert found.filter("component_id <> doc_id - doc_id % 2").count() == 0
