@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from shopstream.llm import byte_bpe, mixing, near_duplicates, quality_rules, repeats
 from shopstream.llm.tables import read_table, stored
 
-#: Passages of this many bytes (about 50 short words) that occur twice are cut out.
-PASSAGE_BYTES = 250
+#: Passages of this many words or more that occur twice are cut out.
+PASSAGE_WORDS = 51
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
 
 
@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that occur more than once."""
-    cut = repeats.remove_repeats(docs, PASSAGE_BYTES)
+    cut = repeats.remove_repeated_words(docs, PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

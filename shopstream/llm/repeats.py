@@ -28,6 +28,8 @@ from shopstream.llm.tables import schema_with, stored, text_chunks
 GRAM = 32
 #: An anchor hash with more distinct contexts than this is split into single strings.
 MAX_CONTEXTS = 20_000
+#: Characters that stand for a word where repeats are counted in words, 6 bits of its hash each.
+WORD_CODE = 6
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     blocks = np.full(-(-len(x) // width) * width, np.iinfo(np.uint64).max, np.uint64)
@@ -269,3 +271,51 @@ def remove_repeats(docs: DataFrame, length: int) -> DataFrame:
                 [pa.array(texts, type=pa.string()) if c == "text" else batch.column(c) for c in names], names=names)
 
     return _with_spans(docs, length).select(*[f"`{c}`" for c in names], "spans").mapInArrow(cut, schema)
+
+
+def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of a text, which end at ASCII white space."""
+    solid = np.zeros(len(data) + 2, np.int8)
+    solid[1:-1] = ~((data == 32) | (data >= 9) & (data <= 13))
+    step = np.diff(solid)
+    return np.flatnonzero(step == 1), np.flatnonzero(step == -1)
+
+
+def word_codes(text: str | None) -> str:
+    """``text`` with ``WORD_CODE`` characters for each word and none between words."""
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    starts, ends = word_bounds(data)
+    hashes = mixed_bits(ByteHashes(data).of(starts, ends) + (ends - starts).astype(np.uint64))
+    codes = hashes[:, None] >> np.arange(0, 6 * WORD_CODE, 6, dtype=np.uint64) & np.uint64(63)
+    return (codes + np.uint64(48)).astype(np.uint8).tobytes().decode()
+
+
+def remove_repeated_words(docs: DataFrame, n_words: int) -> DataFrame:
+    """``docs`` without the passages of ``n_words`` words or more that occur more than once in ``text``, however
+    long the words are and whatever white space parts them. All rows and other columns stay; null texts stay null."""
+    names = docs.columns
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    coded_schema = schema_with(keyed, ["doc_id", "text_key"], "text string")
+    schema = schema_with(docs, names, "")
+
+    def code(batches):
+        for batch in batches:
+            codes = pa.array([word_codes(text.as_py()) for text in batch.column("text")], type=pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), codes], names=coded_schema.names)
+
+    def cut(batches):
+        for batch in batches:
+            texts = []
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans")):
+                if text and spans.is_valid:
+                    raw = text.encode()
+                    starts, ends = word_bounds(np.frombuffer(raw, np.uint8))
+                    whole = [{"from": -(-s["from"] // WORD_CODE), "to": s["to"] // WORD_CODE} for s in spans.as_py()]
+                    text = without(raw, [(int(starts[a]), int(ends[b - 1])) for a, b in merged(whole)]).decode()
+                texts.append(text)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(texts, type=pa.string()) if c == "text" else batch.column(c) for c in names], names=names)
+
+    coded = keyed.select("doc_id", "text_key", "text").mapInArrow(code, coded_schema)
+    spans = repeated_spans(coded, n_words * WORD_CODE)
+    return keyed.join(spans, "text_key", "left").select(*[f"`{c}`" for c in names], "spans").mapInArrow(cut, schema)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shopstream.llm import (byte_bpe, compression, embeddings, language, mixing, near_duplicates, quality_rules,
                             repeats, sharding, toxicity)
 
@@ -224,3 +225,14 @@ def test_pairs_at_the_least_similarity_are_all_linked(spark):
              for i in range(pairs) for side in (0, 1)]
     found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), words=1)
     assert found.filter("component_id <> doc_id - doc_id % 2").count() == 0
+
+
+def test_passages_are_cut_by_their_number_of_words(spark):
+    """Made-up texts: 51 short words that occur twice go, 50 long ones stay."""
+    rng = random.Random(9)
+    short = " ".join("".join(rng.choices("abcdefgh", k=3)) for _ in range(51))
+    long = " ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(50))
+    texts = [(i, f"é{i} {passage} z{i}", 0) for i, passage in enumerate([short, short, long, long])] + [(4, None, 0), (5, "", 0)]
+    made = spark.createDataFrame(texts, "doc_id long, text string, n_chars int")
+    cut = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, made, "").collect()}
+    assert cut == {0: "é0  z0", 1: "é1  z1", **{i: text for i, text, _ in texts[2:]}}
