@@ -7,13 +7,16 @@ returns one row per input row.
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import (
-    byte_bpe, compression, embeddings, language, mixing, near_duplicates, quality_rules, repeats, sharding, toxicity)
-from shopstream.llm.tables import bounded_sample, in_fold, read_table
+    alignment, byte_bpe, compression, embeddings, language, mixing, near_duplicates, packing, quality_rules, repeats,
+    sharding, toxicity)
+from shopstream.llm.tables import bounded_sample, in_fold, read_table, schema_with
 
 SHARDS = 40
 REPEAT_BYTES = 400
@@ -115,3 +118,26 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vectors with a cosine of 0.95 or more, grouped, and the one of each group that stays."""
     return embeddings.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.95)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where the pieces of each document lie in training sequences of 1024 tokens, with a checksum of their ids."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), vocabulary)
+    schema = schema_with(pieces, ["doc_id", "start"], "length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+
+    def digest(batches):
+        for batch in batches:
+            ids = [row.values.to_numpy().astype("<u4") for row in batch["token_ids"]]
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"], batch["start"], pa.array(map(len, ids), type=pa.int64()), pa.array(map(zlib.crc32, ids), type=pa.int64()),
+                *(batch[c] for c in ("doc_tokens", "sequence_id", "offset"))], names=schema.names)
+
+    return pieces.mapInArrow(digest, schema)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in each document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return alignment.align_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                                     os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
