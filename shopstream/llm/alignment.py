@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,19 +29,20 @@ from shopstream.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary, lo
 #: Tokens of both kinds in a block of texts, about. A longer text is a block of its own.
 BLOCK_TOKENS = 4_000_000
 #: Tokens worked on at once.
-CHUNK_TOKENS = 500_000
+CHUNK_TOKENS = 200_000
 
-_ALIGNED = ("block long, text_key binary, copies long, groups_sha256 string, "
-            "first_ids array<int>, second_ids array<int>, first_sizes array<int>, second_sizes array<int>")
+#: Token ids are stored with a mark: the last one of each group as its complement (``~id``, below 0). They are
+#: 32-bit numbers under zstandard, which takes less than half of the room that a shuffle's own compression needs.
+_ALIGNED = "block long, text_key binary, copies long, groups_sha256 string, first_marked binary, second_marked binary, n_tokens long"
 
 
-def group_sizes(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many tokens of each kind lie in each group, from the tokens' lengths in bytes."""
+def group_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which tokens of each kind end where one of the other kind does, from the tokens' lengths in bytes."""
     ends = np.cumsum(first), np.cumsum(second)
     cuts = [np.zeros(end[-1] + 1, bool) for end in ends]
     for cut, end in zip(cuts, ends):
         cut[end] = True
-    return tuple(np.diff(np.flatnonzero(other[end]), prepend=-1) for end, other in zip(ends, reversed(cuts)))
+    return cuts[1][ends[0]], cuts[0][ends[1]]
 
 
 class GroupDigest:
@@ -50,14 +52,12 @@ class GroupDigest:
         self.parts = [f"{i}{mark}".encode() for size, marks in ((first, ",|"), (second, ",;")) for mark in marks for i in range(size)]
         self.first, self.second = first, second
 
-    def of(self, first: np.ndarray, second: np.ndarray, first_sizes: np.ndarray, second_sizes: np.ndarray) -> str:
-        codes = np.empty(len(first) + len(second), np.int64)
-        ends = np.cumsum(first_sizes), np.cumsum(second_sizes)
-        marked = first.astype(np.int64), second.astype(np.int64) + 2 * self.first
-        marked[0][ends[0] - 1] += self.first
-        marked[1][ends[1] - 1] += self.second
-        codes[np.arange(len(first)) + np.repeat(ends[1] - second_sizes, first_sizes)] = marked[0]
-        codes[np.arange(len(second)) + np.repeat(ends[0], second_sizes)] = marked[1]
+    def of(self, ids: tuple[np.ndarray, np.ndarray], last: tuple[np.ndarray, np.ndarray]) -> str:
+        codes = np.empty(len(ids[0]) + len(ids[1]), np.int64)
+        groups = [np.cumsum(ends) - ends for ends in last]
+        upto = [np.append(0, np.flatnonzero(ends) + 1) for ends in last]
+        codes[np.arange(len(ids[0])) + upto[1][groups[0]]] = ids[0] + self.first * last[0]
+        codes[np.arange(len(ids[1])) + upto[0][groups[1] + 1]] = ids[1] + 2 * self.first + self.second * last[1]
         return hashlib.sha256(b"".join(map(self.parts.__getitem__, codes.tolist()))[:-1]).hexdigest()
 
 
@@ -70,7 +70,7 @@ def align_texts(texts: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -
     def align(batches):
         first, second = loaded(ByteLevelVocabulary, names[0], False), loaded(PieceVocabulary, names[1])
         lengths = [np.array([len(token) for token in kind.tokens]) for kind in (first, second)]
-        digest = GroupDigest(*map(len, lengths))
+        digest, compress = GroupDigest(*map(len, lengths)), zstandard.ZstdCompressor(level=1).compress
         block, in_block = TaskContext.get().partitionId() << 32, 0
         rows: list[tuple] = []
         held = 0
@@ -79,15 +79,16 @@ def align_texts(texts: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -
                 text = text.as_py()
                 whole = f" {text}"
                 ids = first.encode(whole), second.encode(text)
-                if not text or any(b"".join(map(kind.tokens.__getitem__, found.tolist())) != whole.encode()
-                                   for kind, found in zip((first, second), ids)):
+                # Byte-level tokens always give back the text.
+                if not text or b"".join(map(second.tokens.__getitem__, ids[1].tolist())) != whole.encode():
                     continue
-                sizes = group_sizes(*(length[found] for length, found in zip(lengths, ids)))
+                last = group_ends(*(length[found] for length, found in zip(lengths, ids)))
                 n_tokens = len(ids[0]) + len(ids[1])
                 if in_block and in_block + n_tokens > BLOCK_TOKENS:
                     block, in_block = block + 1, 0
                 in_block, held = in_block + n_tokens, held + n_tokens
-                rows.append((block, key.as_py(), copies.as_py(), digest.of(*ids, *sizes), *ids, *sizes))
+                marked = [compress(np.where(end, ~i, i).tobytes()) for i, end in zip(ids, last)]
+                rows.append((block, key.as_py(), copies.as_py(), digest.of(ids, last), *marked, n_tokens))
                 if held > CHUNK_TOKENS:
                     yield aligned_batch(rows)
                     rows, held = [], 0
@@ -97,49 +98,46 @@ def align_texts(texts: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -
 
 
 def aligned_batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.binary(), pa.int64(), pa.string(), *[pa.list_(pa.int32())] * 4]
-    columns = [pa.array([row[i] for row in rows], type=kind) for i, kind in enumerate(kinds)]
-    return pa.RecordBatch.from_arrays(columns, names=["block", "text_key", "copies", "groups_sha256", "first_ids", "second_ids",
-                                                      "first_sizes", "second_sizes"])
+    kinds = [pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.int64()]
+    return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], type=kind) for i, kind in enumerate(kinds)],
+                                      names=["block", "text_key", "copies", "groups_sha256", "first_marked", "second_marked", "n_tokens"])
 
 
-def _flat(table: pa.Table | pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
-    """The values of a list column laid end to end, and how many each row has."""
-    column = table.column(name)
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+def unpacked(table: pa.RecordBatch, side: str) -> tuple[np.ndarray, np.ndarray]:
+    """The marked tokens of all rows laid end to end, and how many each row has."""
+    read = zstandard.ZstdDecompressor().decompress
+    rows = [np.frombuffer(read(value), np.int32) for value in table.column(side).to_pylist()]
+    return np.concatenate(rows).astype(np.int64), np.array([len(row) for row in rows])
 
 
-def linked_pairs(table: pa.Table | pa.RecordBatch, second_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def linked_pairs(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray],
+                 second_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, pair, times): each pair of tokens that a text links, and how often. A pair is one number, first id times
     ``second_size`` plus second id. Equal tokens of a group are merged before they are paired, so long
     runs without a common cut stay small."""
     merged = []
-    rows = None
-    for side in ("first", "second"):
-        ids, _ = _flat(table, f"{side}_ids")
-        sizes, groups = _flat(table, f"{side}_sizes")
-        rows = np.repeat(np.arange(len(groups)), groups)
-        width = int(ids.max(initial=0)) + 1
-        keys, times = np.unique(np.repeat(np.arange(len(sizes)), sizes) * width + ids, return_counts=True)
-        merged.append((keys // width, keys % width, times))
-    (group, first, times), (other, second, other_times) = merged
+    for marked, lengths in (first, second):
+        last = marked < 0
+        keys, times = np.unique((np.cumsum(last) - last << 32) + np.where(last, ~marked, marked), return_counts=True)
+        merged.append((keys >> 32, keys & 0xFFFFFFFF, times))
+    rows = np.repeat(np.arange(len(lengths)), lengths)[last]
+    (group, ids, times), (other, other_ids, other_times) = merged
     counts = np.bincount(other, minlength=len(rows))
     repeats = counts[group]
     left = np.repeat(np.arange(len(group)), repeats)
     right = np.arange(len(left)) + np.repeat((np.cumsum(counts) - counts)[group] - (np.cumsum(repeats) - repeats), repeats)
-    pairs = first[left] * second_size + second[right]
-    order = np.lexsort((pairs, rows[group[left]]))
-    row, pairs, times = rows[group[left]][order], pairs[order], (times[left] * other_times[right])[order]
-    new = np.ones(len(row), bool)
-    new[1:] = (row[1:] != row[:-1]) | (pairs[1:] != pairs[:-1])
-    starts = np.flatnonzero(new)
-    return row[starts], pairs[starts], np.add.reduceat(times, starts) if len(starts) else times
+    pairs = ids[left] * second_size + other_ids[right]
+    size = int(pairs.max(initial=0)) + 1
+    keys = rows[group[left]] * size + pairs
+    order = np.argsort(keys)
+    keys, times = keys[order], (times[left] * other_times[right])[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts] // size, keys[starts] % size, np.add.reduceat(times, starts)
 
 
 def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about ``CHUNK_TOKENS`` tokens."""
-    ends = np.cumsum(batch.column("first_ids").value_lengths().to_numpy(zero_copy_only=False)) // CHUNK_TOKENS
+    ends = np.cumsum(batch.column("n_tokens").to_numpy()) // CHUNK_TOKENS
     cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), batch.num_rows]
     return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
@@ -149,7 +147,7 @@ def block_pairs(aligned: DataFrame, second_size: int) -> DataFrame:
     def count(batches):
         for batch in batches:
             for part in _pieces(batch):
-                row, pairs, _ = linked_pairs(part, second_size)
+                row, pairs, _ = linked_pairs(unpacked(part, "first_marked"), unpacked(part, "second_marked"), second_size)
                 copies, blocks = (part.column(c).to_numpy() for c in ("copies", "block"))
                 for block in np.unique(blocks):
                     inside = blocks[row] == block
@@ -159,7 +157,7 @@ def block_pairs(aligned: DataFrame, second_size: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block)), pa.array(found), pa.array(sums)],
                                                      names=["block", "pair", "documents"])
 
-    return (aligned.select("block", "copies", "first_ids", "second_ids", "first_sizes", "second_sizes")
+    return (aligned.select("block", "copies", "first_marked", "second_marked", "n_tokens")
             .mapInArrow(count, "block long, pair long, documents long")
             .groupBy("block", "pair").agg(F.sum("documents").alias("documents")))
 
@@ -184,14 +182,15 @@ def text_measures(aligned: DataFrame, counts: DataFrame, second_size: int) -> Da
         out = []
         for batch in texts.combine_chunks().to_batches():
             for part in _pieces(batch):
-                row, pairs, times = linked_pairs(part, second_size)
+                first, second = unpacked(part, "first_marked"), unpacked(part, "second_marked")
+                row, pairs, times = linked_pairs(first, second, second_size)
                 place = np.searchsorted(pair, pairs)
                 sums = [np.zeros(part.num_rows, np.int64) for _ in range(3)]
                 for total, value in zip(sums, (times, times * best[place], times * documents[place])):
                     np.add.at(total, row, value)
-                lengths = [part.column(c).value_lengths() for c in ("first_ids", "second_ids", "first_sizes")]
-                columns = [part.column("text_key"), part.column("groups_sha256"), *lengths, *map(pa.array, sums)]
-                out.append(pa.RecordBatch.from_arrays([c.cast(kind) for c, kind in zip(columns, kinds)], names=names))
+                groups = np.add.reduceat(first[0] < 0, np.cumsum(first[1]) - first[1], dtype=np.int64)
+                out.append(pa.RecordBatch.from_arrays([part.column("text_key"), part.column("groups_sha256"), *map(
+                    pa.array, (first[1], second[1], groups, *sums))], names=names))
         return pa.Table.from_batches(out, schema=pa.schema(list(zip(names, kinds))))
 
     schema = "text_key binary, groups_sha256 string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"

@@ -8,6 +8,7 @@ that the rank encoder refuses, such as a million blanks in a row.
 from __future__ import annotations
 
 import json
+from functools import cached_property
 
 import numpy as np
 import sentencepiece
@@ -38,12 +39,18 @@ class ByteLevelVocabulary:
         ranks = {bytes(map(byte_of.__getitem__, token)): rank for token, rank in content["model"]["vocab"].items()
                  if token not in added}
         self._ranked = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added if special else {})
-        self._library = tokenizers.Tokenizer.from_file(path)
-        self._library.encode_special_tokens = not special
+        self._path, self._special = path, special
         self.tokens = [b""] * (max([*ranks.values(), *added.values()]) + 1)
         for token, rank in [*ranks.items(), *((name.encode(), rank) for name, rank in added.items())]:
             self.tokens[rank] = token
 
+    @cached_property
+    def _library(self) -> tokenizers.Tokenizer:
+        """Read only where a text needs it, as it takes much memory."""
+        library = tokenizers.Tokenizer.from_file(self._path)
+        library.encode_special_tokens = not self._special
+        return library
+
     def encode(self, text: str) -> np.ndarray:
         try:
             return self._ranked.encode_to_numpy(text, allowed_special="all", disallowed_special=()).astype(np.int32)
