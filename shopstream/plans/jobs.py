@@ -5,12 +5,17 @@ shared work folder. Each job returns its main output, read back from the written
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import bitmap_offset
-from ..operators import arrival, filters, fraud, lateness, orders, ranking, reconcile, traffic
+from ..functions.time import local_day, with_event_time
+from ..operators import (arrival, baskets, campaigns, customers, feed_quality, filters, fraud, lateness, ledger, orders, page_flow,
+                         ranking, reconcile, sessions, traffic)
 from ..session import fresh_dir
+from ..sources.access_log import with_line_time
 from ..sources.sinks import read_tagged, read_window_counts, upsert_window_counts, write_tagged
 from . import feeds
 
@@ -172,3 +177,98 @@ def payment_reconciliation_job(spark: SparkSession, tables_dir: str,
     recs = reconcile.receipt_rows(feeds.receipts(spark, tables_dir).valid)
     write_tagged(reconcile.reconciliation(pays, recs), "tag", f"{out}/reconciliation")
     return read_tagged(spark, f"{out}/reconciliation", RECONCILIATION_COLUMNS)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as the table at ``path``, whose rows it replaces, and read back."""
+    _write(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def behavior_event_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean behaviour table: valid events, each once with its number of deliveries."""
+    out = out_dir or fresh_dir(spark, "behavior_event_table_job")
+    feed = feeds.behavior(spark, tables_dir)
+    _write(feed.quarantine, f"{out}/quarantine")
+    return _written(ledger.merged_deliveries(feed.valid), f"{out}/events")
+
+
+def user_sessions_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Shop visits, cut at 30 minutes without an action."""
+    out = out_dir or fresh_dir(spark, "user_sessions_job")
+    return _written(sessions.user_sessions(feeds.behavior(spark, tables_dir).valid), f"{out}/sessions")
+
+
+def visitor_retention_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many of each day's new visitors view items again on later days."""
+    out = out_dir or fresh_dir(spark, "visitor_retention_job")
+    return _written(sessions.visitor_retention(feeds.views(spark, tables_dir), local_day("event_time")), f"{out}/retention")
+
+
+def page_flow_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 5 pages most often requested right after each page."""
+    out = out_dir or fresh_dir(spark, "page_flow_job")
+    moves = _written(page_flow.page_moves(feeds.page_hits(spark, tables_dir)), f"{out}/moves")
+    return _written(page_flow.top_next_pages(moves), f"{out}/next_pages")
+
+
+def _purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filters.page_view_events(feeds.behavior(spark, tables_dir).valid, behavior="buy")
+
+
+def items_bought_together_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each item, the 5 others that most of its buyers bought within an hour of it."""
+    out = out_dir or fresh_dir(spark, "items_bought_together_job")
+    pairs = _written(baskets.buyers_of_pairs(_purchases(spark, tables_dir)), f"{out}/pairs")
+    return _written(baskets.top_partners(pairs), f"{out}/partners")
+
+
+def login_attack_campaigns_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accounts whose failed logins share addresses, grouped into campaigns."""
+    out = out_dir or fresh_dir(spark, "login_attack_campaigns_job")
+    return _written(campaigns.attack_campaigns(feeds.raw(spark, tables_dir, "login_log")), f"{out}/campaigns")
+
+
+def account_takeover_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Successful logins straight after a burst of failures."""
+    out = out_dir or fresh_dir(spark, "account_takeover_job")
+    logins = with_event_time(feeds.raw(spark, tables_dir, "login_log"), "ts")
+    return _written(campaigns.account_takeovers(logins), f"{out}/alerts")
+
+
+def order_ledger_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One current row per order: status, payments, and how many of them are confirmed."""
+    out = out_dir or fresh_dir(spark, "order_ledger_job")
+    return _written(ledger.order_ledger(feeds.order_events(spark, tables_dir).valid, feeds.receipts(spark, tables_dir).valid),
+                    f"{out}/orders")
+
+
+def customer_segments_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Buyers scored by how recently and how often they bought."""
+    out = out_dir or fresh_dir(spark, "customer_segments_job")
+    return _written(customers.customer_segments(_purchases(spark, tables_dir)), f"{out}/segments")
+
+
+def purchase_journey_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What buyers did with an item before each purchase of it."""
+    out = out_dir or fresh_dir(spark, "purchase_journey_job")
+    return _written(customers.purchase_journeys(feeds.behavior(spark, tables_dir).valid), f"{out}/journeys")
+
+
+#: Columns besides the time without which a row of a feed is of no use.
+NEEDED = {"user_behavior": ["user_id", "category_id"], "access_log": [], "ad_clicks": ["user_id", "ad_id"], "login_log": ["status"],
+          "order_log": [], "receipt_log": [], "channel_events": []}
+
+
+def feed_quality_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per feed and local day: unusable rows, repeated deliveries and rows behind newer ones."""
+    out = out_dir or fresh_dir(spark, "feed_quality_job")
+    reports = []
+    for name, needed in NEEDED.items():
+        rows = feeds.raw(spark, tables_dir, name)
+        if name == "access_log":
+            rows = with_line_time(rows)
+        else:
+            rows = with_event_time(rows, "ts_ms", "ms") if name == "channel_events" else with_event_time(rows, "ts")
+        reports.append(feed_quality.daily_quality(rows, needed, local_day("event_time")).select(F.lit(name).alias("feed"), "*"))
+    return _written(reduce(DataFrame.unionByName, reports), f"{out}/quality")

@@ -22,21 +22,34 @@ def _once(value, name: str):
     return F.inline(F.array(F.struct(value.alias(name))))
 
 
-def parse_access_log(lines: DataFrame, line_col: str = "line", on_error: str = "drop") -> FeedRead:
-    """Parse a DataFrame with ``seq`` and a raw ``line`` column into typed requests."""
+def _fields(line_col: str):
+    """The fields of a line, without the carriage return that may end it."""
     text = F.col(line_col)
     stripped = F.when(text.endswith("\r"), F.expr(f"substring({line_col}, 1, length({line_col}) - 1)")) \
         .otherwise(text)
+    return F.split(stripped, " ", -1)
+
+
+def _time_of(fields: str):
+    # The zone is fixed to UTC inside the pattern, so parsing ignores the session zone.
+    return F.try_to_timestamp(F.concat(F.get(F.col(fields), 3), F.lit(" +0000")), F.lit(TIME_PATTERN + " Z"))
+
+
+def with_line_time(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``lines`` with their ``event_time``; null where a line does not parse."""
+    split = lines.select("*", _once(_fields(line_col), "_f"))
+    return split.withColumn("event_time", F.when(F.size("_f") >= 7, _time_of("_f"))).drop("_f")
+
+
+def parse_access_log(lines: DataFrame, line_col: str = "line", on_error: str = "drop") -> FeedRead:
+    """Parse a DataFrame with ``seq`` and a raw ``line`` column into typed requests."""
     # The split fields and the parsed time are each produced by a one-element generator.
     # Catalyst does not push filters on generator output below the generator, so later
     # filters (validity, method, window bounds) read the parsed values instead of
     # inlining the split and the time parse into every predicate; filters on the fields
     # alone still run before the time is parsed.
-    staged = lines.select("seq", text.alias("_line"), _once(F.split(stripped, " ", -1), "_f"))
-    # The zone is fixed to UTC inside the pattern, so parsing ignores the session zone.
-    parsed_time = F.try_to_timestamp(F.concat(F.get(F.col("_f"), 3), F.lit(" +0000")),
-                                     F.lit(TIME_PATTERN + " Z"))
-    staged = staged.select("seq", "_line", "_f", _once(parsed_time, "_t"))
+    staged = lines.select("seq", F.col(line_col).alias("_line"), _once(_fields(line_col), "_f"))
+    staged = staged.select("seq", "_line", "_f", _once(_time_of("_f"), "_t"))
     checks = [
         (F.col("_line").isNull(), "null line"),
         (F.size("_f") < 7, "fewer than 7 fields"),

@@ -77,6 +77,16 @@ QUERIES = [
     ("order_timeout_job", jobs.order_timeout_job, "order_timeout_job"),
     ("write_order_outcomes_tagged", jobs.write_order_outcomes_tagged, "write_order_outcomes_tagged"),
     ("payment_reconciliation_job", jobs.payment_reconciliation_job, "payment_reconciliation_job"),
+    ("behavior_event_table_job", jobs.behavior_event_table_job, "behavior_event_table_job"),
+    ("user_sessions_job", jobs.user_sessions_job, "user_sessions_job"),
+    ("visitor_retention_job", jobs.visitor_retention_job, "visitor_retention_job"),
+    ("page_flow_job", jobs.page_flow_job, "page_flow_job"),
+    ("items_bought_together_job", jobs.items_bought_together_job, "items_bought_together_job"),
+    ("order_ledger_job", jobs.order_ledger_job, "order_ledger_job"),
+    ("customer_segments_job", jobs.customer_segments_job, "customer_segments_job"),
+    ("purchase_journey_job", jobs.purchase_journey_job, "purchase_journey_job"),
+    ("feed_quality_job", jobs.feed_quality_job, "feed_quality_job"),
+    ("account_takeover_job", jobs.account_takeover_job, "account_takeover_job"),
     ("hot_items_stream", live.hot_items_stream, "hot_items_stream"),
     ("hot_pages_stream", live.hot_pages_stream, "hot_pages_with_lateness"),
     ("page_views_stream", live.page_views_stream, "page_views_stream"),
