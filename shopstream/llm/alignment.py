@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.byte_bpe import shipped
-from shopstream.llm.tables import stored
+from shopstream.session import stored
 from shopstream.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary, loaded
 
 #: Tokens of both kinds in a block of texts, about. A longer text is a block of its own.

@@ -20,8 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.components import connected_components
-from shopstream.llm.tables import bounded_sample, stored
+from shopstream.operators.components import connected_components
+from shopstream.llm.tables import bounded_sample
 
 #: Vectors that the principal dimensions are fitted on, at most (about).
 MAX_FITTED = 10_000

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.llm.tables import stored
+from shopstream.session import stored
 
 ANCHORS_AT_ONCE = 512
 ROWS_AT_ONCE = 8192

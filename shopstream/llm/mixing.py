@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.llm.tables import stored
+from shopstream.session import stored
 
 MAX_WEIGHT = 4.0
 MAX_EPOCHS = 3

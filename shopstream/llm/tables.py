@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstream.session import fresh_dir, table_path
+from shopstream.session import stored, table_path
 
 CHUNK_BYTES = 4_000_000
 
@@ -20,14 +20,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder on the shared storage and read back: its lineage
-    ends there, so a lost executor costs no recomputation of what came before."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def schema_with(df: DataFrame, kept: list[str], added: str) -> StructType:
     """The schema of columns ``kept`` of ``df`` followed by the columns that the DDL ``added`` names."""
     return StructType(df.select(*[f"`{c}`" for c in kept]).schema.fields + StructType.fromDDL(added).fields)
