@@ -417,7 +417,7 @@ def order_timeouts_stream(spark: SparkSession, tables_dir: str, work: str | None
     return paid.select(*cols).unionByName(late.select(*cols))
 
 
-def _payment_side(batch: DataFrame) -> DataFrame:
+def payment_side(batch: DataFrame) -> DataFrame:
     events = with_event_time(batch, "ts")
     pays = reconcile.payments(events.withColumn(
         "pay_id", F.when(F.col("pay_id") == "", None).otherwise(F.col("pay_id"))))
@@ -426,7 +426,7 @@ def _payment_side(batch: DataFrame) -> DataFrame:
                        F.col("pay_ts").alias("event_time"))
 
 
-def _receipt_side(batch: DataFrame) -> DataFrame:
+def receipt_side(batch: DataFrame) -> DataFrame:
     return with_event_time(batch, "ts").select(
         F.lit("receipt").alias("side"), "seq", "pay_id", F.lit(None).cast("string").alias("order_id"),
         "pay_channel", "event_time")
@@ -500,8 +500,8 @@ def payment_reconciliation_stream(spark: SparkSession, tables_dir: str, work: st
                                   receipt_files: str | None = None) -> DataFrame:
     """Matches within 5 s and unmatched rows on either side, both feeds read as streams."""
     work = _work(spark, "payment_reconciliation_stream", work)
-    stream = _payment_side(stream_feed(spark, tables_dir, "order_log", pay_files)).unionByName(
-        _receipt_side(stream_feed(spark, tables_dir, "receipt_log", receipt_files)))
+    stream = payment_side(stream_feed(spark, tables_dir, "order_log", pay_files)).unionByName(
+        receipt_side(stream_feed(spark, tables_dir, "receipt_log", receipt_files)))
     run_to_end(spark, stream, ReconciliationJob(), work)
     cols = ["tag", "pay_id", "pay_seq", "receipt_seq", "pay_ts", "receipt_ts"]
     matched = read_output(spark, work, "matched").withColumn("tag", F.lit("matched"))
@@ -526,8 +526,8 @@ def reconciliation_alerts_stream(spark: SparkSession, tables_dir: str, work: str
     that raised it). A partner arriving later can still match a reported row; the final
     unmatched rows are those of :func:`payment_reconciliation_stream`."""
     work = _work(spark, "reconciliation_alerts_stream", work)
-    stream = _payment_side(stream_feed(spark, tables_dir, "order_log", pay_files)).unionByName(
-        _receipt_side(stream_feed(spark, tables_dir, "receipt_log", receipt_files)))
+    stream = payment_side(stream_feed(spark, tables_dir, "order_log", pay_files)).unionByName(
+        receipt_side(stream_feed(spark, tables_dir, "receipt_log", receipt_files)))
     run_to_end(spark, stream, ReconciliationJob(), work)
     alerts = read_output(spark, work, "unmatched_alerts")
     if alerts is None:
