@@ -26,8 +26,9 @@ from shopstream.llm.tables import schema_with
 
 #: The split pattern published with the rank files.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Encodings of pieces and neighbour checks kept by a worker before it starts afresh.
-MAX_KEPT = 400_000
+#: Encodings of pieces and neighbour checks kept by a worker before it starts afresh, and the longest piece kept.
+MAX_KEPT = 200_000
+LONGEST_KEPT = 100
 
 
 class PrefixEncoder:
@@ -115,9 +116,13 @@ def encode_texts(texts: list[str | None], rank_file: str, split: str = SPLIT) ->
     pieces = [find(text) if text else [] for text in texts]
     if len(kept) > MAX_KEPT:
         kept.clear()
-    for piece in sorted(set().union(*pieces).difference(kept)):
+    new = sorted(set().union(*pieces).difference(kept))
+    for piece in new:
         kept[piece] = np.array(encoder.encode(piece.encode()), dtype=np.int32).tobytes()
     rows = [b"".join(map(kept.__getitem__, row)) for row in pieces]
+    for piece in new:
+        if len(piece) > LONGEST_KEPT:
+            del kept[piece]
     offsets = np.cumsum([0, *(len(row) // 4 for row in rows)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
 

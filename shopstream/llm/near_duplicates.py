@@ -10,8 +10,8 @@ Pairs are not listed within a group. Each member of a key's group is first compa
 lowest one, on the full sets; where that leaves several parts, with one picked per key. Then only
 pairs that share a key but not yet a component are left to compare.
 
-Each set also has a parity sketch: how many of its shingles fall into each of ``PARITY_BITS`` buckets, odd or
-even. Two sets differ in at least as many shingles as buckets, which rules out most pairs just below
+Each set also has a parity sketch: whether the number of its shingles in each of many buckets is odd or even, with two
+buckets or more to a shingle. Two sets differ in at least as many shingles as buckets, which rules out most pairs just below
 the wanted similarity without reading their texts, and never one at or above it.
 """
 
@@ -27,13 +27,14 @@ from pyspark.sql import functions as F
 from shopstream.operators.components import connected_components
 from shopstream.llm.hashes import ODD, ByteHashes, mixed_bits
 from shopstream.llm.tables import schema_with, text_chunks
+from shopstream.session import stored
 
 #: A pair of similarity s is missed with probability (1 - s^CHUNK - CHUNK (1 - s) s^(CHUNK - 1))^CHUNKS.
 CHUNKS = 14
 CHUNK = 5
-PARITY_BITS = 512
-#: Shingle sets that a task keeps at hand.
-MOST_KEPT = 1000
+LEAST_BUCKETS = 512
+#: Shingles in the sets that a task keeps at hand.
+MOST_KEPT = 200_000
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, CHUNKS * CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -77,9 +78,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """Whether each bucket holds an odd number of the set's shingles, 64 buckets to a long."""
-    buckets = (shingles >> np.uint64(32)).astype(np.int64) % PARITY_BITS
-    return np.packbits(np.bincount(buckets, minlength=PARITY_BITS).astype(np.uint8) & 1).view(np.int64)
+    """Whether each bucket holds an odd number of the set's shingles, 64 buckets to a long. The number of buckets is a power of two, so
+    a sketch folds to one of half the size when its halves are laid over each other."""
+    buckets = max(LEAST_BUCKETS, 2 << max(len(shingles) - 1, 1).bit_length())
+    held = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % buckets, minlength=buckets)
+    return np.packbits(held.astype(np.uint8) & 1).view(np.int64)
 
 
 def chunk_keys(symbols: np.ndarray) -> np.ndarray:
@@ -89,8 +92,9 @@ def chunk_keys(symbols: np.ndarray) -> np.ndarray:
     return mixed_bits(rest + np.arange(CHUNKS * CHUNK, dtype=np.uint64).reshape(CHUNKS, CHUNK)).reshape(len(symbols), -1)
 
 
-def long_lists(rows: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)), pa.array(rows.ravel()))
+def long_lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -112,7 +116,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     *(batch.column(c).slice(first, end - first) for c in ("doc_id", "text_key")),
                     pa.array(sizes, type=pa.int64()), pa.array(nodes, type=pa.int64()),
-                    long_lists(np.array(parities)), long_lists(keys)],
+                    long_lists(parities), long_lists(list(keys))],
                     names=schema.names)
 
     return docs.select("doc_id", "text_key", "text").mapInArrow(sketch, schema)
@@ -133,12 +137,16 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
 
     def compare(batches):
         known: dict[int, set] = {}
+        held = 0
 
         def known_set(node: int, text) -> set:
+            nonlocal held
             if node not in known:
-                if len(known) >= MOST_KEPT:
+                found = shingle_set(text.as_py(), words)
+                if held + len(found) > MOST_KEPT:
                     known.clear()
-                known[node] = shingle_set(text.as_py(), words)
+                    held = 0
+                known[node], held = found, held + len(found)
             return known[node]
 
         for batch in batches:
@@ -154,10 +162,23 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
 
 def may_be_similar(one: str, other: str, percent: int) -> Column:
     """Whether the sketches of two sets leave room for ``percent`` similarity. Sets of m and n shingles that differ in d
-    have it if d * (100 + percent) <= (m + n) * (100 - percent)."""
+    have it if d * (100 + percent) <= (m + n) * (100 - percent). The larger of two sketches is folded once; if they are still
+    unequal, the sizes alone bound the difference."""
     a, b = F.col(one), F.col(other)
-    odd = sum((F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i])) for i in range(PARITY_BITS // 64)), F.lit(0))
-    return odd * (100 + percent) <= (a["n_shingles"] + b["n_shingles"]) * (100 - percent)
+
+    def folded(parity: Column) -> Column:
+        half = (F.size(parity) / 2).cast("int")
+        return F.zip_with(F.slice(parity, 1, half), F.slice(parity, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+    def odd(x: Column, y: Column) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n)
+
+    m, n = F.size(a["parity"]), F.size(b["parity"])
+    apart = F.abs(a["n_shingles"] - b["n_shingles"])
+    buckets = (F.when(m == n, odd(a["parity"], b["parity"])).when(m == 2 * n, odd(folded(a["parity"]), b["parity"]))
+               .when(n == 2 * m, odd(a["parity"], folded(b["parity"]))).otherwise(0))
+    room = (a["n_shingles"] + b["n_shingles"]) * (100 - percent)
+    return (apart * (100 + percent) <= room) & (buckets * (100 + percent) <= room)
 
 
 def unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -200,11 +221,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     seconds = apart.join(leaders, "key").filter("part <> leader.part").select(
         F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b")).distinct()
     links = links.union(stored(similar_pairs(stored(near(seconds), "second-pairs"), texts, words, percent), "second-links"))
-    apart = stored(unsettled(apart, links).join(nodes.select("node", "sketch"), "node"), "unsettled-members")
-    left, right = (apart.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "part", "sketch"))) for side in "ab")
+    apart = unsettled(apart, links)
+    # A pair may share many keys. It comes out under the lowest one only.
+    own = apart.groupBy("node").agg(F.collect_set("key").alias("keys"))
+    apart = stored(apart.join(own, "node").join(nodes.select("node", "sketch"), "node"), "unsettled-members")
+    left, right = (apart.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "part", "keys", "sketch"))) for side in "ab")
+    lowest = F.array_min(F.array_intersect("keys_a", "keys_b"))
     rest = (left.join(right, (left["key"] == right["key"]) & (F.col("node_a") < F.col("node_b")) & (F.col("part_a") != F.col("part_b"))
-                      & may_be_similar("sketch_a", "sketch_b", percent))
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+                      & may_be_similar("sketch_a", "sketch_b", percent) & (lowest == left["key"]))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
     more = similar_pairs(stored(rest, "other-pairs"), texts, words, percent)
     parts = connected_components(links.union(more))
     grouped = nodes.join(parts, "node", "left").select("node", "lowest", F.coalesce("component", "node").alias("part"))

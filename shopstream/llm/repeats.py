@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.hashes import ODD, ByteHashes, mixed_bits
 from shopstream.llm.tables import schema_with, text_chunks
+from shopstream.session import stored
 
 GRAM = 32
 #: An anchor hash with more distinct contexts than this is split into single strings.
@@ -230,47 +231,57 @@ def whole_characters(raw: bytes, spans: list[tuple[int, int]]) -> list[tuple[int
     return out
 
 
-def _with_spans(docs: DataFrame, length: int) -> DataFrame:
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    return keyed.join(repeated_spans(keyed.select("doc_id", "text_key", "text"), length), "text_key", "left")
+def _with_spans(docs: DataFrame, spans_of) -> DataFrame:
+    """(row, spans) for every row of ``docs``: all its columns in one, whatever their names, and the repeats in its text that
+    ``spans_of`` finds, given (doc_id, text_key, text)."""
+    keyed = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), F.xxhash64("text").alias("text_key"))
+    return keyed.join(spans_of(keyed.select("row.doc_id", "text_key", "row.text")), "text_key", "left").select("row", "spans")
+
+
+def _with_texts(docs: DataFrame, spans_of, shortened) -> DataFrame:
+    """``docs`` with each text that has repeats replaced by ``shortened`` (text, spans)."""
+    names = docs.columns
+    schema = schema_with(docs, names, "")
+
+    def cut(batches):
+        for batch in batches:
+            columns = dict(zip(names, batch.column("row").flatten()))
+            texts = [shortened(text, spans.as_py()) if text and spans.is_valid else text
+                     for text, spans in zip(columns["text"].to_pylist(), batch.column("spans"))]
+            columns["text"] = pa.array(texts, type=pa.string())
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=names)
+
+    return _with_spans(docs, spans_of).mapInArrow(cut, schema)
 
 
 def repeat_report(docs: DataFrame, length: int) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): n_bytes, n_removed, n_spans and the SHA-256 of the bytes that
-    stay when every repeated string of ``length`` bytes is removed. Null texts count as empty. Rows with equal
-    texts are repeats of each other, also with equal or null ids."""
+    """Per row of ``docs`` (doc_id, text): n_bytes, n_removed, n_spans, the SHA-256 of the bytes that
+    stay when every repeated string of ``length`` bytes is removed, and the text that stays, with whole characters at
+    the cuts. Null texts count as empty. Rows with equal texts are repeats of each other, also with equal or null ids."""
     def report(batches):
         for batch in batches:
             rows = []
-            for text, spans in zip(batch.column("text"), batch.column("spans")):
+            doc_id, texts = batch.column("row").flatten()
+            for text, spans in zip(texts, batch.column("spans")):
                 raw, cut = (text.as_py() or "").encode(), merged(spans.as_py())
                 kept = without(raw, cut)
-                rows.append((len(raw), len(raw) - len(kept), len(cut), hashlib.sha256(kept).hexdigest()))
-            columns = [pa.array([row[i] for row in rows], type=pa.string() if i == 3 else pa.int64()) for i in range(4)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=schema.names)
+                rows.append((len(raw), len(raw) - len(kept), len(cut), hashlib.sha256(kept).hexdigest(),
+                             without(raw, whole_characters(raw, cut)).decode()))
+            columns = [pa.array([row[i] for row in rows], type=pa.string() if i > 2 else pa.int64()) for i in range(5)]
+            yield pa.RecordBatch.from_arrays([doc_id, *columns], names=schema.names)
 
-    schema = schema_with(docs, ["doc_id"], "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    return _with_spans(docs.select("doc_id", "text"), length).select("doc_id", "text", "spans").mapInArrow(report, schema)
+    schema = schema_with(docs, ["doc_id"], "n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
+    return _with_spans(docs.select("doc_id", "text"), lambda keyed: repeated_spans(keyed, length)).mapInArrow(report, schema)
 
 
 def remove_repeats(docs: DataFrame, length: int) -> DataFrame:
     """``docs`` with the repeated strings of ``length`` bytes cut out of ``text``; characters stay whole.
     All rows and other columns stay; null texts stay null."""
-    names = docs.columns
-    schema = schema_with(docs, names, "")
+    def shortened(text: str, spans: list[dict]) -> str:
+        raw = text.encode()
+        return without(raw, whole_characters(raw, merged(spans))).decode()
 
-    def cut(batches):
-        for batch in batches:
-            texts = []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans")):
-                if text and spans.is_valid:
-                    raw = text.encode()
-                    text = without(raw, whole_characters(raw, merged(spans.as_py()))).decode()
-                texts.append(text)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(texts, type=pa.string()) if c == "text" else batch.column(c) for c in names], names=names)
-
-    return _with_spans(docs, length).select(*[f"`{c}`" for c in names], "spans").mapInArrow(cut, schema)
+    return _with_texts(docs, lambda keyed: repeated_spans(keyed, length), shortened)
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -293,29 +304,20 @@ def word_codes(text: str | None) -> str:
 def remove_repeated_words(docs: DataFrame, n_words: int) -> DataFrame:
     """``docs`` without the passages of ``n_words`` words or more that occur more than once in ``text``, however
     long the words are and whatever white space parts them. All rows and other columns stay; null texts stay null."""
-    names = docs.columns
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    coded_schema = schema_with(keyed, ["doc_id", "text_key"], "text string")
-    schema = schema_with(docs, names, "")
+    def spans_of(keyed: DataFrame) -> DataFrame:
+        schema = schema_with(keyed, ["doc_id", "text_key"], "text string")
 
-    def code(batches):
-        for batch in batches:
-            codes = pa.array([word_codes(text.as_py()) for text in batch.column("text")], type=pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), codes], names=coded_schema.names)
+        def code(batches):
+            for batch in batches:
+                codes = pa.array([word_codes(text.as_py()) for text in batch.column("text")], type=pa.string())
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), codes], names=schema.names)
 
-    def cut(batches):
-        for batch in batches:
-            texts = []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans")):
-                if text and spans.is_valid:
-                    raw = text.encode()
-                    starts, ends = word_bounds(np.frombuffer(raw, np.uint8))
-                    whole = [{"from": -(-s["from"] // WORD_CODE), "to": s["to"] // WORD_CODE} for s in spans.as_py()]
-                    text = without(raw, [(int(starts[a]), int(ends[b - 1])) for a, b in merged(whole)]).decode()
-                texts.append(text)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(texts, type=pa.string()) if c == "text" else batch.column(c) for c in names], names=names)
-
-    coded = keyed.select("doc_id", "text_key", "text").mapInArrow(code, coded_schema)
-    spans = repeated_spans(coded, n_words * WORD_CODE)
-    return keyed.join(spans, "text_key", "left").select(*[f"`{c}`" for c in names], "spans").mapInArrow(cut, schema)
+        return repeated_spans(keyed.mapInArrow(code, schema), n_words * WORD_CODE)
+
+    def shortened(text: str, spans: list[dict]) -> str:
+        raw = text.encode()
+        starts, ends = word_bounds(np.frombuffer(raw, np.uint8))
+        whole = [{"from": -(-s["from"] // WORD_CODE), "to": s["to"] // WORD_CODE} for s in spans]
+        return without(raw, [(int(starts[a]), int(ends[b - 1])) for a, b in merged(whole)]).decode()
+
+    return _with_texts(docs, spans_of, shortened)

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstream.session import stored, table_path
+from shopstream.session import table_path
 
-CHUNK_BYTES = 4_000_000
+#: Text worked on at once, unless a single one is longer. Hashing takes about 75 bytes of memory for each of its bytes.
+CHUNK_BYTES = 1_000_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -62,7 +62,9 @@ def test_repeated_bytes_match_brute_force(docs, rows):
         kept = bytes(b for b, g in zip(raw, gone) if not g)
         spans = int((np.diff(np.concatenate([[False], gone]).astype(int)) == 1).sum())
         expected.append((doc_id, len(raw), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()))
-    found = [tuple(r) for r in repeats.repeat_report(docs, length).collect()]
+    report = repeats.repeat_report(docs, length).collect()
+    assert all(len(r["text"].encode()) - r["n_bytes"] + r["n_removed"] in range(4 * r["n_spans"] + 1) for r in report)
+    found = [tuple(r)[:5] for r in report]
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
@@ -74,8 +76,10 @@ def test_crowded_anchors_give_the_same_spans(docs):
 
 
 def test_removing_repeats_keeps_rows_columns_and_characters(docs, none):
-    cut = repeats.remove_repeats(docs, 120)
-    assert cut.columns == docs.columns and cut.count() == docs.count()
+    clashing = docs.withColumns({"spans": F.lit(7), "text_key": F.col("doc_id"), "row": F.lit("x")})
+    cut = repeats.remove_repeats(clashing, 120)
+    assert cut.columns == clashing.columns and cut.count() == docs.count()
+    assert cut.filter("spans = 7 and text_key <=> doc_id and row = 'x'").count() == docs.count()
     assert "é" in "".join(r["text"] or "" for r in cut.collect())
     assert repeats.remove_repeats(none, 120).count() == 0
 
