@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.hashing import bitmap_offset
 from ..functions.time import local_day, with_event_time
 from ..operators import (arrival, baskets, campaigns, customers, feed_quality, filters, fraud, lateness, ledger, orders, page_flow,
-                         ranking, reconcile, sessions, traffic)
+                         ranking, recommendations, reconcile, sessions, traffic)
 from ..session import fresh_dir
 from ..sources.access_log import with_line_time
 from ..sources.sinks import read_tagged, read_window_counts, upsert_window_counts, write_tagged
@@ -255,6 +255,12 @@ def purchase_journey_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     return _written(customers.purchase_journeys(feeds.behavior(spark, tables_dir).valid), f"{out}/journeys")
 
 
+def item_recommendations_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each user, the 10 items new to them that suit them best."""
+    out = out_dir or fresh_dir(spark, "item_recommendations_job")
+    return _written(recommendations.recommend_items(feeds.behavior(spark, tables_dir).valid), f"{out}/recommendations")
+
+
 #: Columns besides the time without which a row of a feed is of no use.
 NEEDED = {"user_behavior": ["user_id", "category_id"], "access_log": [], "ad_clicks": ["user_id", "ad_id"], "login_log": ["status"],
           "order_log": [], "receipt_log": [], "channel_events": []}
