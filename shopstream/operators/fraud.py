@@ -92,21 +92,24 @@ def consecutive_runs(rows: DataFrame, keys: list[str], flag_col: str, n: int = 3
 
 def consecutive_login_failures(logins: DataFrame, n: int = 3, within="5 seconds",
                                key: str = "user_id", failure: str = "fail",
-                               split_every="5 minutes") -> DataFrame:
+                               split_every: str | None = None) -> DataFrame:
     """Runs of ``n`` consecutive failed logins within less than ``within``:
     ``user_id, first_seq, first_fail_ts, last_fail_ts, n_fails``.
 
     ``key="user_id"``: per user, any other status (null included) breaks a run.
     ``key="status"``: the failures of all users form one sequence that other rows neither
-    join nor break, and the user of the run's first failure is reported."""
+    join nor break, and the user of the run's first failure is reported.
+
+    Rows are compared in time slices of ``split_every``: by default 5 minutes of one user, or 10 seconds of
+    all users together."""
     is_fail = F.coalesce(F.col("status") == F.lit(failure), F.lit(False))
     cols = ["user_id", "first_seq", "first_fail_ts", "last_fail_ts", "n_fails"]
     if key == "user_id":
         rows = logins.withColumn("_fail", is_fail)
-        return consecutive_runs(rows, ["user_id"], "_fail", n, within, split_every).select(*cols)
+        return consecutive_runs(rows, ["user_id"], "_fail", n, within, split_every or "5 minutes").select(*cols)
     if key == "status":
         rows = logins.where(is_fail).withColumn("_fail", F.lit(True))
-        return consecutive_runs(rows, [], "_fail", n, within, split_every,
+        return consecutive_runs(rows, [], "_fail", n, within, split_every or "10 seconds",
                                 carry=("user_id",)).select(*cols)
     raise ValueError("key must be 'user_id' or 'status'")
 

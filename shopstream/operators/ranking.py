@@ -99,16 +99,14 @@ def leaderboard_report(ranked: DataFrame, key: str, key_label: str | None = None
 def top_n_changelog(ranked: DataFrame, key: str, slide="5 minutes") -> DataFrame:
     """Rows that turn the ranking of window ``e - slide`` into that of window ``e``:
     ``is_add = false`` for entries that leave, ``true`` for entries that arrive.
-    An entry is the triple ``(rank, key, cnt)``."""
-    slide_us = duration_us(slide)
-    triple = ["window_end", "rank", key, "cnt"]
-    current = ranked.select(*triple)
-    previous = ranked.select(
-        F.timestamp_micros(epoch_us("window_end") + F.lit(slide_us)).alias("window_end"),
-        "rank", key, "cnt")
-    adds = current.join(previous, triple, "left_anti").withColumn("is_add", F.lit(True))
-    retracts = previous.join(current, triple, "left_anti").withColumn("is_add", F.lit(False))
-    return adds.unionByName(retracts).select("window_end", "is_add", "rank", key, "cnt")
+    An entry is the triple ``(rank, key, cnt)``. Each one is added at its own window and retracted
+    at the next; where both happen they cancel out, so the ranking is computed once."""
+    next_window = F.timestamp_micros(epoch_us("window_end") + F.lit(duration_us(slide)))
+    changes = ranked.select("rank", key, "cnt", F.inline(F.array(
+        F.struct(F.col("window_end"), F.lit(1).alias("_n")),
+        F.struct(next_window.alias("window_end"), F.lit(-1).alias("_n")))))
+    return (changes.groupBy("window_end", "rank", key, "cnt").agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+            .select("window_end", (F.col("_n") > 0).alias("is_add"), "rank", key, "cnt"))
 
 
 def replay_changelog(changes: DataFrame, key: str) -> DataFrame:

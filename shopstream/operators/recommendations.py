@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
+from .traffic import running_rank
 
 #: What an action says about the user's interest. Only the strongest one with an item counts.
 STRENGTH = {"pv": 1, "fav": 2, "cart": 3, "buy": 4}
@@ -50,35 +51,25 @@ def audiences(known: DataFrame) -> DataFrame:
     return found.join(sizes, "audience").select("user_id", "tier", "audience", "members").union(everybody)
 
 
-def numbered(rows: DataFrame, group: list[str], slices: list[str], order: str, out_col: str) -> DataFrame:
-    """Adds ``out_col``: 1, 2, 3 and so on within ``group``, in the order of ``slices``, then ``order``. Rows are sorted slice by
-    slice, and each slice starts after the number of rows in those before."""
-    before = Window.partitionBy(*group).orderBy(*slices).rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy(*group, *slices).agg(F.count(F.lit(1)).alias("_n")).select(
-        *group, *slices, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    here = F.row_number().over(Window.partitionBy(*group, *slices).orderBy(order))
-    return rows.withColumn("_here", here).join(starts, [*group, *slices]).withColumn(out_col, F.col("_start") + F.col("_here"))
-
-
 def favourites(known: DataFrame, members: DataFrame) -> DataFrame:
     """The items of each audience, most liked first: ``audience, place, item_id, liking``."""
     liked = (known.join(members.select("user_id", "audience"), "user_id").groupBy("audience", "item_id")
              .agg(F.sum("strength").alias("liking"))
-             .select("audience", "item_id", "liking", (-F.col("liking")).alias("_by"), F.pmod(F.xxhash64("item_id"), F.lit(PARTS)).alias("_part")))
-    return numbered(liked, ["audience"], ["_by", "_part"], "item_id", "place").select("audience", "place", "item_id", "liking")
+             .withColumn("_slice", F.struct((-F.col("liking")).alias("by"), F.pmod(F.xxhash64("item_id"), F.lit(PARTS)).alias("part"))))
+    return running_rank(liked, "audience", ["item_id"], "_slice", "place").select("audience", "place", "item_id", "liking")
 
 
 def new_places(known: DataFrame, members: DataFrame, lists: DataFrame, n: int) -> DataFrame:
     """Where in the list of each of their audiences a user finds the first ``n`` items new to them:
     ``user_id, tier, audience, members, place``. Places past the end of a list may be among them."""
     met = (known.select("user_id", "item_id").join(members, "user_id").join(lists, ["audience", "item_id"])
-           .select("user_id", "tier", "audience", "members", "place", F.floor((F.col("place") - 1) / BLOCK).alias("_block")))
-    met = numbered(met, ["user_id", "audience"], ["_block"], "place", "_nth")
+           .select(F.struct("user_id", "tier", "audience", "members").alias("_member"), "place",
+                   F.floor((F.col("place") - 1) / BLOCK).alias("_block")))
+    met = running_rank(met, "_member", ["place"], "_block", "_nth")
     # The j-th new item follows j - 1 new ones and all known items that have fewer than j new ones before them.
     fresh = F.col("place") - F.col("_nth")
     places = [F.count_if(fresh < j) + j for j in range(1, n + 1)]
-    return met.groupBy("user_id", "tier", "audience", "members").agg(F.array(*places).alias("_places")).select(
-        "user_id", "tier", "audience", "members", F.explode("_places").alias("place"))
+    return met.groupBy("_member").agg(F.array(*places).alias("_places")).select("_member.*", F.explode("_places").alias("place"))
 
 
 def recommend_items(events: DataFrame, n: int = 10) -> DataFrame:

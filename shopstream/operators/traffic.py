@@ -102,7 +102,7 @@ def running_rank(rows: DataFrame, partition: str, order: list[str], slice_col: s
 
 
 def running_distinct(views: DataFrame, visitor: str = "user_id", size="1 hour",
-                     slice_="1 minute") -> DataFrame:
+                     slice_="1 second") -> DataFrame:
     """One row per window and distinct ``visitor`` value at its first view, with
     ``running_uv``: 1 plus the number of values first seen earlier in the window."""
     slice_us = duration_us(slice_)
@@ -112,7 +112,7 @@ def running_distinct(views: DataFrame, visitor: str = "user_id", size="1 hour",
                         "running_uv").drop("_slice")
 
 
-def running_unique_visitors(views: DataFrame, size="1 hour", slice_="1 minute") -> DataFrame:
+def running_unique_visitors(views: DataFrame, size="1 hour", slice_="1 second") -> DataFrame:
     """One row per window and user at the user's first view, with ``running_uv``: 1 plus
     the number of users whose first view came earlier in the window. The largest
     ``running_uv`` of a window is its exact UV."""

@@ -64,7 +64,7 @@ def hot_pages_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     out = out_dir or fresh_dir(spark, "hot_pages_job")
     parsed = feeds.access(spark, tables_dir)
     _write(parsed.quarantine, f"{out}/quarantine")
-    hits = filters.page_requests(parsed.valid)
+    hits = _written(filters.page_requests(parsed.valid), f"{out}/requests")
     _write(lateness.late_events(hits), f"{out}/late")
     _write(lateness.hot_pages_with_lateness(hits), f"{out}/ranking")
     ranked = spark.read.parquet(f"{out}/ranking")

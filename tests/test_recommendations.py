@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from shopstream.operators.recommendations import numbered, recommend_items
+from shopstream.operators.recommendations import recommend_items
 from shopstream.plans import jobs
 
 from .helpers import duck
@@ -62,9 +62,3 @@ def test_every_user_of_the_shop_gets_new_items(spark, data_dir, folder):
             "AND behavior IN ('pv', 'cart', 'fav', 'buy')").fetchall():
         known[user].add(item)
     check_whole(by_user(jobs.item_recommendations_job(spark, tables)), known)
-
-
-def test_rows_are_numbered_across_slices(spark):
-    rows = spark.range(1000).selectExpr("id % 3 as g", "id div 100 as s", "id")
-    for row in numbered(rows, ["g"], ["s"], "id", "n").collect():
-        assert row.n == row.id // 3 + 1
