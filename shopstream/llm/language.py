@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from shopstream.llm.tables import schema_with, text_chunks
 
-#: Labelled texts used to fill the filters, at most (about).
+#: Labelled texts used to fill the filters, at most (about), in equal shares for all languages.
 MAX_TRAINING_ROWS = 6000
 SLOTS = 1 << 21
 PROBES = 3

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from shopstream.llm import (
     alignment, byte_bpe, compression, embeddings, language, mixing, near_duplicates, packing, quality_rules, repeats,
     sharding, toxicity)
-from shopstream.llm.tables import bounded_sample, in_fold, read_table, schema_with
+from shopstream.llm.tables import bounded_sample, even_sample, in_fold, read_table, schema_with
 
 SHARDS = 40
 REPEAT_BYTES = 400
@@ -25,11 +26,12 @@ SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
 PREDICT_FROM = 0.3
 
 
-def _training_rows(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, max_rows: int):
+def _training_rows(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, max_rows: int,
+                   sample=bounded_sample):
     """Texts and labels of a bounded sample of the labelled documents outside the held-out
-    fold, in the order of their ids. The sample's labels are few enough to broadcast."""
+    fold, in the order of their ids. The sample's labels are few enough to broadcast. ``sample`` draws them from (doc_id, _label)."""
     known = labels.filter(~held_out).groupBy("doc_id").agg(F.min(label).alias("_label")).dropna()
-    chosen = bounded_sample(known, "doc_id", max_rows, label)
+    chosen = sample(known, "doc_id", max_rows, label)
     rows = (docs.join(F.broadcast(chosen), "doc_id").filter(F.col("text").isNotNull())
             .select("doc_id", "text", "_label").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
     return rows["text"].to_pylist(), rows["_label"].to_pylist()
@@ -71,7 +73,8 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     held_out = in_fold(F.col("doc_id"), 4, 2)
     labels = docs.filter(F.col("lang").isNotNull())
-    texts, langs = _training_rows(docs.drop("lang"), labels, "lang", held_out, language.MAX_TRAINING_ROWS)
+    texts, langs = _training_rows(docs.drop("lang"), labels, "lang", held_out, language.MAX_TRAINING_ROWS,
+                                  partial(even_sample, "_label"))
     found = language.identify(docs.select("doc_id", "text"), language.fit(texts, langs))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 

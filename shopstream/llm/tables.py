@@ -41,6 +41,15 @@ def bounded_sample(df: DataFrame, key: str, max_rows: int, seed: str) -> DataFra
     return df.filter(u < max_rows / total)
 
 
+def even_sample(label: str, df: DataFrame, key: str, max_rows: int, seed: str) -> DataFrame:
+    """At most about ``max_rows`` rows, with an equal share for each value of ``label``, so that a rare one
+    is drawn however large ``df`` grows. Values with fewer rows than their share keep all of them."""
+    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_size"))
+    labels = max(sizes.count(), 1)
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 52)) / float(1 << 52)
+    return df.join(sizes, label).filter(u * F.col("_size") < max_rows / labels).select(df.columns)
+
+
 def text_chunks(batch: pa.RecordBatch, column: str = "text",
                 max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Row ranges of a batch holding about ``max_bytes`` of text each: (first row, end row,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shopstream.llm import (byte_bpe, compression, embeddings, language, mixing, near_duplicates, quality_rules,
                             repeats, sharding, toxicity)
+from shopstream.llm.tables import even_sample
 
 SCHEMA = "doc_id long, text string, source string, score string"
 
@@ -90,6 +91,12 @@ def test_repeat_groups_name_all_occurrences():
     assert {(left + right, tuple(sorted(members))) for left, right, members, _ in groups} == {(8, (0, 1, 2))}
 
 
+def test_rare_labels_stay_in_an_even_sample(spark):
+    rows = spark.range(100_000).selectExpr("id", "CASE WHEN id % 20000 = 3 THEN 'rare' WHEN id % 3 = 0 THEN 'a' ELSE 'b' END AS lang")
+    drawn = {r["lang"]: r["count"] for r in even_sample("lang", rows, "id", 3000, "x").groupBy("lang").count().collect()}
+    assert drawn["rare"] == 5 and all(850 < drawn[label] < 1150 for label in "ab")
+
+
 def test_binomial_bound_and_cutoffs():
     assert quality_rules.upper_bound(0, 100, 0.05) == pytest.approx(1 - 0.05 ** 0.01, rel=1e-6)
     assert quality_rules.upper_bound(3, 3, 0.05) == 1.0
