@@ -210,6 +210,13 @@ def test_vectors_match_brute_force(spark):
     assert embeddings.near_duplicate_vectors(made.limit(0)).count() == 0
 
 
+def test_blocks_are_not_shuffled_for_each_of_their_pairs(spark):
+    made = spark.createDataFrame([(i, b"", b"", b"") for i in range(3)], "block long, nodes binary, copies binary, vectors binary")
+    pairs = made.select(F.col("block").alias("a")).crossJoin(made.select(F.col("block").alias("b")))
+    plan = embeddings.joined_blocks(pairs, made, 0.95, 4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("CartesianProduct") < plan.index("Exchange")
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates_match_brute_force(docs, rows, none, width):
     sets = [frozenset(near_duplicates.shingle_set(r[1] or "", width)) for r in rows]
