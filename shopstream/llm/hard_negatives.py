@@ -23,6 +23,8 @@ from shopstream.session import stored
 
 ANCHORS_AT_ONCE = 512
 ROWS_AT_ONCE = 8192
+#: Chunks of anchors that a task compares with its rows.
+CHUNKS_PER_TASK = 4
 #: An edge is of use if it is shorter than this share of the anchor's norm.
 USEFUL_EDGE = 0.5
 
@@ -114,11 +116,12 @@ def row_chunks(rows: DataFrame, n_chunks: int) -> DataFrame:
         gather, "chunk long, " + ", ".join(f"{c} binary" for c in names))
 
 
-def compared(anchors: DataFrame, rows: DataFrame, n_chunks: int, width: int, compare, names: list[str]) -> DataFrame:
-    """Columns ``names`` (long) of what ``compare`` yields for each chunk of anchors with each chunk of rows. Anchors are
-    few, so their chunks are the ones that go to many places."""
-    pairs = (anchors.select(F.explode(F.expr(f"sequence(0L, {n_chunks - 1}L)")).alias("chunk"), F.struct("*").alias("anchors"))
-             .join(rows.select("chunk", F.struct("vec_id", "label", "vector").alias("rows")), "chunk"))
+def compared(anchors: DataFrame, rows: DataFrame, n_tasks: int, width: int, compare, names: list[str]) -> DataFrame:
+    """Columns ``names`` (long) of what ``compare`` yields for each chunk of anchors with each chunk of rows. Anchors are dealt
+    to ``n_tasks`` partitions, and each of them meets each partition of rows in a task of its own: no chunk is copied for
+    its partners, nor sent to all."""
+    pairs = (rows.select(F.struct("vec_id", "label", "vector").alias("rows")).hint("shuffle_replicate_nl")
+             .crossJoin(anchors.select(F.struct("*").alias("anchors")).repartition(n_tasks)))
 
     def unpacked(chunk: dict) -> dict[str, np.ndarray]:
         out = {name: np.frombuffer(value, np.float64 if name == "vector" else np.int64) for name, value in chunk.items()}
@@ -134,7 +137,7 @@ def compared(anchors: DataFrame, rows: DataFrame, n_chunks: int, width: int, com
     return pairs.select("anchors", "rows").mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
-def best_positives(anchors: DataFrame, rows: DataFrame, n_chunks: int, width: int, n: int) -> DataFrame:
+def best_positives(anchors: DataFrame, rows: DataFrame, n_tasks: int, width: int, n: int) -> DataFrame:
     """(anchor_id, positive_id, positive_score): the ``n`` other rows of the anchor's label that score highest."""
     def compare(one, other):
         def may_be_best(at, low, high):
@@ -145,12 +148,12 @@ def best_positives(anchors: DataFrame, rows: DataFrame, n_chunks: int, width: in
             ids, scores = top_rows(picked, scores, other["vec_id"], n)
             yield np.full(len(ids), one["vec_id"][at]), ids, scores
 
-    found = compared(anchors, rows, n_chunks, width, compare, ["anchor_id", "positive_id", "positive_score"])
+    found = compared(anchors, rows, n_tasks, width, compare, ["anchor_id", "positive_id", "positive_score"])
     order = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
     return found.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= n).drop("_rank")
 
 
-def best_negatives(anchors: DataFrame, rows: DataFrame, n_chunks: int, width: int, most: int, n: int, percent: int) -> DataFrame:
+def best_negatives(anchors: DataFrame, rows: DataFrame, n_tasks: int, width: int, most: int, n: int, percent: int) -> DataFrame:
     """The ``n`` highest rows of other labels within ``percent`` to 100 percent of each positive's score. ``anchors`` have
     ``positives`` and ``limits``: ids and scores of up to ``most`` positives, filled up with the last one."""
     def compare(one, other):
@@ -175,7 +178,7 @@ def best_negatives(anchors: DataFrame, rows: DataFrame, n_chunks: int, width: in
                 ids, found = top_rows(picked[inside], scores[inside], other["vec_id"], n)
                 yield tuple(np.full(len(ids), v) for v in (one["vec_id"][at], positive, limit)) + (ids, found)
 
-    found = compared(anchors, rows, n_chunks, width, compare,
+    found = compared(anchors, rows, n_tasks, width, compare,
                      ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"])
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
@@ -198,13 +201,13 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
             .select(F.col("vec_id").cast("long"), is_anchor.alias("anchor"), F.col("label").cast("long").alias("label"), whole.alias("vector"))
             .groupBy("vec_id").agg(F.min(F.struct("label", "vector", "anchor")).alias("row")).select("vec_id", "row.*"))
     rows = stored(rows, "labelled-vectors")
-    total, width = rows.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
-    n_chunks, width = -(-total // ROWS_AT_ONCE) or 1, width or 1
+    total, n_anchors, width = rows.agg(F.count(F.lit(1)), F.count_if("anchor"), F.max(F.size("vector"))).first()
+    n_chunks, n_tasks, width = -(-total // ROWS_AT_ONCE) or 1, -(-n_anchors // (ANCHORS_AT_ONCE * CHUNKS_PER_TASK)) or 1, width or 1
     filled = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector"))).alias("vector")
     rows = rows.select("vec_id", "label", filled, "anchor")
     anchors = rows.filter("anchor").drop("anchor")
     chunks = stored(row_chunks(rows.drop("anchor"), n_chunks), "vector-chunks")
-    found = stored(best_positives(anchor_chunks(anchors), chunks, n_chunks, width, positives), "positives")
+    found = stored(best_positives(anchor_chunks(anchors), chunks, n_tasks, width, positives), "positives")
     best = found.groupBy("anchor_id").agg(F.sort_array(F.collect_list(F.struct(
         (-F.col("positive_score")).alias("below"), F.col("positive_id").alias("id")))).alias("best"))
 
@@ -213,5 +216,5 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
 
     wanted = anchors.join(best, anchors["vec_id"] == best["anchor_id"]).select(
         "vec_id", "label", "vector", of_each(lambda b: b["id"]).alias("positives"), of_each(lambda b: -b["below"]).alias("limits"))
-    return best_negatives(anchor_chunks(wanted), chunks, n_chunks, width, positives, negatives, percent).select(
+    return best_negatives(anchor_chunks(wanted), chunks, n_tasks, width, positives, negatives, percent).select(
         "anchor_id", "positive_id", F.col("rank").cast("int").alias("rank"), "negative_id", "positive_score", "negative_score")

@@ -170,6 +170,13 @@ def test_hard_negatives_match_brute_force(spark, monkeypatch, spread):
     assert hard_negatives.hard_negatives(made.limit(0), F.lit(True)).count() == 0
 
 
+def test_chunks_are_not_broadcast_to_their_partners(spark):
+    made = spark.createDataFrame([(0, b"", b"", b"")], "chunk long, vec_id binary, label binary, vector binary")
+    found = hard_negatives.compared(made.drop("chunk"), made, 1, 4, None, ["anchor_id"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan
+
+
 def test_bounds_spare_most_rows_where_anchors_are_close():
     rng = np.random.default_rng(6)
     anchors, rows = 1 + 0.01 * rng.normal(size=(30, 8)), rng.normal(size=(2000, 8))
