@@ -24,6 +24,19 @@ def top_n(counts: DataFrame, key: str, n: int = 5, partition: str = "window_end"
             .select(partition, F.col("rank").cast("int"), key, count_col))
 
 
+def block_pieces(runs: DataFrame, key: str, b: int) -> DataFrame:
+    """Count runs cut at the borders of blocks of ``b`` windows: ``key, _b, _level, _from, _to``, and
+    ``_goes_on``: the key is there on both sides of the piece, as far as the block reaches."""
+    first, last = F.col("_b") * b, F.col("_b") * b + (b - 1)
+    return (runs.select("*", F.explode(F.sequence(
+                floor_div(F.col("_j"), b), floor_div(F.col("_next") - 1, b))).alias("_b"))
+            .select(key, "_b", "_level",
+                    F.greatest(F.col("_j"), first).alias("_from"),
+                    F.least(F.col("_next") - 1, last).alias("_to"),
+                    (((F.col("_j") <= first) | (F.col("_before") > 0))
+                     & ((F.col("_next") > last) | (F.col("_after") > 0))).alias("_goes_on")))
+
+
 def windowed_top_n(df: DataFrame, key: str, n: int = 5, size="1 hour", slide="5 minutes",
                    time_col: str = "event_time", first_index: Column | None = None,
                    block: int | None = None) -> DataFrame:
@@ -44,13 +57,9 @@ def windowed_top_n(df: DataFrame, key: str, n: int = 5, size="1 hour", slide="5
     # Blocks of one window length, but of at most 30 windows: shorter blocks hold more keys
     # from end to end (a higher floor), longer ones cut each count run into fewer pieces.
     b = block or max(2, min(per_window, 30))
-    runs = count_runs(df, [key], lo, hi)
-    pieces = (runs.select(key, "_j", "_next", "_level", F.explode(F.sequence(
-                  floor_div(F.col("_j"), b), floor_div(F.col("_next") - 1, b))).alias("_b"))
-              .select(key, "_b", "_level",
-                      F.greatest(F.col("_j"), F.col("_b") * b).alias("_from"),
-                      F.least(F.col("_next") - 1, F.col("_b") * b + (b - 1)).alias("_to")))
-    minima = (pieces.groupBy("_b", key)
+    pieces = block_pieces(count_runs(df, [key], lo, hi), key, b)
+    # Most keys come and go within a block. Leaving them out first keeps the groups few.
+    minima = (pieces.where("_goes_on").groupBy("_b", key)
               .agg(F.min("_level").alias("_min"),
                    F.sum(F.col("_to") - F.col("_from") + 1).alias("_covered"))
               .where(F.col("_covered") == b))

@@ -29,9 +29,10 @@ def window_index_range(time_col: str, size_us: int, slide_us: int) -> tuple[Colu
 
 
 def count_runs(df: DataFrame, keys: list[str], lo: Column, hi: Column) -> DataFrame:
-    """Runs of constant count: rows ``(keys..., _j, _next, _level)`` saying that for every
-    index ``_j <= j < _next`` exactly ``_level > 0`` input rows of the key have
-    ``lo <= j <= hi``. Indexes outside all runs have no row of the key."""
+    """Runs of constant count: rows ``(keys..., _j, _next, _level, _before, _after)`` saying that
+    for every index ``_j <= j < _next`` exactly ``_level > 0`` input rows of the key have
+    ``lo <= j <= hi``, and how many have so at the index before and after the run. Indexes
+    outside all runs have no row of the key."""
     deltas = (
         df.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
         .where(F.col("_lo") <= F.col("_hi"))
@@ -45,9 +46,11 @@ def count_runs(df: DataFrame, keys: list[str], lo: Column, hi: Column) -> DataFr
     levels = deltas.select(
         *keys, "_j",
         F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_level"),
-        F.lead("_j").over(w).alias("_next"))
+        F.lead("_j").over(w).alias("_next"), "_d", F.lead("_d").over(w).alias("_next_d"))
     # The last change of a key always returns its level to 0, so every run has an end.
-    return levels.where(F.col("_level") > 0).select(*keys, "_j", "_next", "_level")
+    return levels.where(F.col("_level") > 0).select(
+        *keys, "_j", "_next", "_level", (F.col("_level") - F.col("_d")).alias("_before"),
+        (F.col("_level") + F.col("_next_d")).alias("_after"))
 
 
 def count_index_ranges(df: DataFrame, keys: list[str], lo: Column, hi: Column,

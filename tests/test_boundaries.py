@@ -1,5 +1,6 @@
 """Boundary cases as small rows built by the tests, with nulls and repeated rows."""
 
+import collections
 import datetime as dt
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.hashing import bitmap_offset
 from shopstream.functions.time import local_day, with_event_time
 from shopstream.operators import (arrival, filters, fraud, lateness, orders, ranking, reconcile,
-                                  traffic)
+                                  traffic, windows)
 from shopstream.sources.access_log import parse_access_log
 from shopstream.sources.feeds import clean_user_behavior
 
@@ -179,6 +180,18 @@ def test_block_pruned_ranking_equals_brute_force(spark, block, n):
     assert got == want
 
 
+def test_keys_that_come_and_go_within_a_block_are_left_out_of_its_minima(spark):
+    """Keys 0 to 23 are seen once, 5 minutes after each other, and key 99 all the time."""
+    seen = [(i, ts(300 * i)) for i in range(24)] + [(99, ts(300 * i)) for i in range(36)]
+    lo, hi, _ = windows.index_bounds("1 hour", "5 minutes")
+    runs = windows.count_runs(spark.createDataFrame(seen, "k long, event_time timestamp"), ["k"], lo, hi)
+    covered = collections.Counter()
+    for r in ranking.block_pieces(runs, "k", 12).where("_goes_on").collect():
+        covered[r["k"], r["_b"]] += r["_to"] - r["_from"] + 1
+    assert {k: n for k, n in covered.items() if k[0] < 99} == {(11, 1): 12, (23, 2): 12}
+    assert [covered[99, b] for b in (1, 2, 3)] == [12, 12, 12]
+
+
 def test_changelog_replays_to_next_ranking(spark):
     rows = [(i, 1, i % 7, 1, "pv", i * 50) for i in range(200)]
     ranked = ranking.hot_items(views_df(spark, rows))
