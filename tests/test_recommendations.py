@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from shopstream.operators.recommendations import recommend_items
+from shopstream.operators.recommendations import audiences, favourites, interests, recommend_items
 from shopstream.plans import jobs
 
 from .helpers import duck
@@ -50,6 +50,23 @@ def test_users_who_know_nearly_everything(spark):
     check_whole(found, known)
 
 
+def test_large_and_small_audiences_are_served_alike(spark):
+    rng = random.Random(3)
+    rows = [(user, int(rng.paretovariate(0.5)) % 300, rng.choice(["pv", "fav", "buy"])) for user in range(80) for _ in range(user % 40 + 1)]
+    events = spark.createDataFrame(rows, "user_id long, item_id long, behavior string")
+    small, mixed, large = ([(r.user_id, r.rank, r.item_id, round(r.score, 9)) for r in sorted(recommend_items(events, large=limit).collect())]
+                           for limit in (10**6, 200, 0))
+    assert len(small) == 800 and small == mixed == large
+
+
+def test_only_the_top_of_a_long_list_is_kept(spark):
+    rows = [(user, user * 100 + i, "pv") for user in range(50) for i in range(20)]
+    known = interests(spark.createDataFrame(rows, "user_id long, item_id long, behavior string"))
+    everybody = favourites(known, audiences(known).filter("tier = 0"), 10)
+    places = sorted(row.place for row in everybody.collect())
+    assert places == list(range(1, len(places) + 1)) and 30 <= len(places) < 100  # of 1,000 items; each user knows 20
+
+
 def test_no_events_give_no_recommendations(spark):
     assert recommend_items(spark.createDataFrame([], "user_id long, item_id long, behavior string")).count() == 0
 
