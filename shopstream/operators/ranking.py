@@ -7,6 +7,8 @@ a window with fewer keys keeps what it has. The rank filter sits right on top of
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,10 +128,66 @@ def replay_changelog(changes: DataFrame, key: str) -> DataFrame:
             .where(F.col("_n") > 0).drop("_n"))
 
 
+# Views that can matter to a ranking, in SQL. Few items ever rank, so the others are left out before views are copied into
+# the windows they lie in. A window lies in one span of two window lengths, and an item counts at most as often in the window
+# as in the span. The leaders of all spans give a floor: from the ``epoch`` that brought a window its first rows on, ``n`` of them
+# have that count or more. Items below the floors of all windows around a view cannot rank. Where a window has no floor, all stay.
+CONTENDERS_SQL = """
+views AS (
+  SELECT item_id, event_time, {epoch} AS epoch, window(event_time, '{size}').end AS hour_end FROM {view} WHERE behavior = 'pv'
+),
+spans AS (
+  SELECT window(event_time, '{span}', '{size}').end AS span_end, item_id, COUNT(*) AS cnt
+  FROM views GROUP BY window(event_time, '{span}', '{size}'), item_id
+),
+leaders AS (
+  SELECT DISTINCT item_id FROM (
+    SELECT item_id, ROW_NUMBER() OVER (PARTITION BY span_end ORDER BY cnt DESC, item_id ASC) AS rank FROM spans) s
+  WHERE rank <= {n}
+),
+panes AS (
+  SELECT pane.start AS pane_start, epoch FROM (
+    SELECT window(event_time, '{pane}') AS pane, MIN(epoch) AS epoch FROM views GROUP BY window(event_time, '{pane}')) p
+),
+opened AS (
+  SELECT window(pane_start, '{size}', '{slide}').end AS window_end, MIN(epoch) AS epoch
+  FROM panes GROUP BY window(pane_start, '{size}', '{slide}')
+),
+leading AS (
+  SELECT window(event_time, '{size}', '{slide}').end AS window_end, item_id, epoch, COUNT(*) AS cnt
+  FROM views LEFT SEMI JOIN leaders USING (item_id)
+  GROUP BY window(event_time, '{size}', '{slide}'), item_id, epoch
+),
+floors AS (
+  SELECT window(window_end - INTERVAL 1 MICROSECOND, '{size}').end AS span_end, MIN(COALESCE(cnt, 0)) AS cnt
+  FROM opened LEFT JOIN (
+    SELECT window_end, cnt FROM (
+      SELECT window_end, l.cnt, ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY l.cnt DESC) AS rank
+      FROM leading l JOIN opened USING (window_end, epoch)) r
+    WHERE rank = {n}) nth USING (window_end)
+  GROUP BY window(window_end - INTERVAL 1 MICROSECOND, '{size}')
+),
+able AS (
+  SELECT DISTINCT item_id, EXPLODE(ARRAY(span_end, span_end - INTERVAL '{size}')) AS hour_end
+  FROM spans s JOIN floors f USING (span_end) WHERE s.cnt >= f.cnt
+),
+contenders AS (
+  SELECT item_id, event_time, epoch FROM views LEFT SEMI JOIN able USING (item_id, hour_end)
+)"""
+
+
+def contenders_sql(view: str, n: int, size: str, slide: str, epoch: str = "0") -> str:
+    """``CONTENDERS_SQL`` over ``view`` (columns ``item_id, behavior, event_time``); ``epoch`` is an expression over it."""
+    length, step = duration_us(size), duration_us(slide)
+    return CONTENDERS_SQL.format(view=view, n=int(n), size=f"{length} microseconds", slide=f"{step} microseconds", epoch=epoch,
+                                 span=f"{2 * length} microseconds", pane=f"{math.gcd(length, step)} microseconds")
+
+
 # The trending-item ranking as one SQL query over a temporary view of item views.
 # Spark's window(time, size, slide) is the hopping window: [start, start + size) with
 # start a multiple of the slide, named here by its end.
 HOT_ITEMS_SQL = """
+WITH {contenders}
 SELECT window_end, CAST(rank AS INT) AS rank, item_id, cnt
 FROM (
   SELECT window_end, item_id, cnt,
@@ -137,8 +195,7 @@ FROM (
   FROM (
     SELECT window(event_time, '{size}', '{slide}').end AS window_end, item_id,
            COUNT(*) AS cnt
-    FROM {view}
-    WHERE behavior = 'pv'
+    FROM contenders
     GROUP BY window(event_time, '{size}', '{slide}'), item_id
   ) counts
 ) ranked
@@ -150,7 +207,7 @@ def hot_items_sql(spark, view: str, n: int = 5, size: str = "1 hour",
                   slide: str = "5 minutes") -> DataFrame:
     """The trending-item ranking in SQL over ``view`` (columns ``item_id, behavior,
     event_time``). Gives the same rows as :func:`hot_items`."""
-    return spark.sql(HOT_ITEMS_SQL.format(view=view, n=int(n), size=size, slide=slide))
+    return spark.sql(HOT_ITEMS_SQL.format(contenders=contenders_sql(view, n, size, slide), n=int(n), size=size, slide=slide))
 
 
 # The trending-item ranking as it evolves over arrival epochs, in SQL. ``epoch`` cuts

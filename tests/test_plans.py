@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from shopstream.operators import ranking
 from shopstream.plans import ads, lateness, logins, orders, payments, rankings, traffic
 
 BATCH = [
@@ -60,3 +61,14 @@ def test_rankings_limit_before_the_shuffle(spark, data_dir):
 def test_capping_limits_before_the_shuffle(spark, data_dir):
     text = plan_text(ads.cap_ad_clicks(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_sql_ranking_copies_only_views_of_items_that_can_rank(spark):
+    """Items seen every 2 minutes fill the ranking, so items seen once are not copied into windows."""
+    rows = [(minute * 60, item) for minute in range(0, 600, 2) for item in range(6)] + [(i * 30, 100 + i) for i in range(1200)]
+    views = spark.createDataFrame(rows, "ts long, item_id long").selectExpr("timestamp_seconds(ts) AS event_time", "item_id", "'pv' AS behavior")
+    views.createOrReplaceTempView("often_and_once")
+    kept = spark.sql(f"WITH {ranking.contenders_sql('often_and_once', 5, '1 hour', '5 minutes')} SELECT item_id, event_time FROM contenders")
+    inside = kept.filter("event_time BETWEEN timestamp_seconds(7200) AND timestamp_seconds(28800)")
+    assert {row.item_id for row in inside.collect()} == set(range(6))
+    assert sorted(ranking.hot_items_sql(spark, "often_and_once").collect()) == sorted(ranking.hot_items(views).collect())
