@@ -216,12 +216,11 @@ def hot_items_sql(spark, view: str, n: int = 5, size: str = "1 hour",
 # the window's previous epoch: entries that leave are retracted (is_add = false) and
 # entries that arrive are added. Replaying all rows gives the final ranking.
 RANKING_CHANGELOG_SQL = """
-WITH counts AS (
-  SELECT window(event_time, '{size}', '{slide}').end AS window_end, item_id,
-         width_bucket(seq, {lo}, {hi}, {epochs}) AS epoch, COUNT(*) AS cnt
-  FROM {view}
-  WHERE behavior = 'pv'
-  GROUP BY window(event_time, '{size}', '{slide}'), item_id, width_bucket(seq, {lo}, {hi}, {epochs})
+WITH {contenders},
+counts AS (
+  SELECT window(event_time, '{size}', '{slide}').end AS window_end, item_id, epoch, COUNT(*) AS cnt
+  FROM contenders
+  GROUP BY window(event_time, '{size}', '{slide}'), item_id, epoch
 ),
 touched AS (
   SELECT window_end, epoch, LAG(epoch) OVER (PARTITION BY window_end ORDER BY epoch) AS prev_epoch
@@ -258,5 +257,5 @@ def ranking_changelog_by_arrival(spark, view: str, n: int = 5, size: str = "1 ho
     stats = spark.table(view).agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     lo = int(stats["lo"] or 0)
     hi = int(stats["hi"] or 0) + 1
-    return spark.sql(RANKING_CHANGELOG_SQL.format(view=view, n=int(n), size=size, slide=slide,
-                                                  lo=lo, hi=hi, epochs=int(epochs)))
+    epoch = f"width_bucket(seq, {lo}, {hi}, {int(epochs)})"
+    return spark.sql(RANKING_CHANGELOG_SQL.format(contenders=contenders_sql(view, n, size, slide, epoch), n=int(n), size=size, slide=slide))

@@ -72,3 +72,14 @@ def test_sql_ranking_copies_only_views_of_items_that_can_rank(spark):
     inside = kept.filter("event_time BETWEEN timestamp_seconds(7200) AND timestamp_seconds(28800)")
     assert {row.item_id for row in inside.collect()} == set(range(6))
     assert sorted(ranking.hot_items_sql(spark, "often_and_once").collect()) == sorted(ranking.hot_items(views).collect())
+
+
+def test_sql_changelog_replays_to_the_ranking_of_late_views(spark):
+    """Arrival numbers are shuffled, so every window is touched in several ranges of them."""
+    rows = [(i * 7919 % 3001, i * 5, i * i % 37 % (i % 11 + 2)) for i in range(3001)]
+    views = spark.createDataFrame(rows, "seq long, ts long, item_id long").selectExpr(
+        "seq", "timestamp_seconds(ts) AS event_time", "item_id", "'pv' AS behavior")
+    views.createOrReplaceTempView("late_views")
+    changes = ranking.ranking_changelog_by_arrival(spark, "late_views")
+    replayed = ranking.replay_changelog(changes, "item_id").select("window_end", "rank", "item_id", "cnt")
+    assert sorted(replayed.collect()) == sorted(ranking.hot_items(views).collect())
