@@ -93,6 +93,15 @@ def test_documents_that_never_fit_together_are_cut_before_they_pile_up():
     assert sum(sum(len(p.ids) for p in window) != 1024 for window in done) <= 10
 
 
+@pytest.mark.parametrize("highest, size", [(200, 1), (50_000, 2), (70_000, 4)])
+def test_tokens_are_stored_in_few_bytes(highest, size):
+    for n in (1, 7, 8, 9, 100):
+        ids, last = np.arange(highest, highest - n, -1), np.arange(n) % 3 == 0
+        data = alignment.packed(ids, last)
+        assert len(data) == 1 + size * n + (n + 7) // 8
+        assert alignment.marked_ids(data).tolist() == np.where(last, ~ids, ids).tolist()
+
+
 def plain_alignment(texts):
     """Groups and links by the definition: two walks along the tokens, and every pair of a group listed."""
     library, model = tokenizers.Tokenizer.from_file(BYTE_LEVEL), sentencepiece.SentencePieceProcessor(model_file=PIECES)
