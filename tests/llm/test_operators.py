@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,6 +194,36 @@ def test_byte_bpe_equals_the_public_encoder(docs, rows, none):
     assert byte_bpe.encode_documents(none, path).count() == 0
 
 
+def test_a_new_word_is_encoded_with_few_lookups():
+    """Made-up words: joined ends and starts of common ones, none of which was met before."""
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+    ranks = Counted(byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    encoder, rng = byte_bpe.PrefixEncoder(ranks), random.Random(12)
+    made = sorted({"".join(rng.choices(["the", "ción", "heit", "que", "sh", "on", "ü", "er", "ated"], k=4)).encode() for _ in range(3000)})
+    for _ in range(2):  # the second time, what the encoder learns about its tokens is known
+        ranks.asked = 0
+        found = [encoder.encode(word) for word in made]
+    assert ranks.asked < 3 * sum(map(len, made))
+    assert [[encoder.tokens[i] for i in ids] for ids in found] == [encoder.merged(word) for word in made]
+
+
+def test_an_idle_worker_keeps_no_encoded_words(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    byte_bpe.encode_documents(docs, path).collect()
+
+    def kept(batches):
+        list(batches)
+        yield pa.RecordBatch.from_pydict({"n": [sum(len(words) for _, words in byte_bpe._loaded.values())]})
+
+    assert docs.select("doc_id").mapInArrow(kept, "n long").filter("n > 0").count() == 0
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(40, 16))
