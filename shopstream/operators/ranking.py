@@ -56,10 +56,18 @@ def windowed_top_n(df: DataFrame, key: str, n: int = 5, size="1 hour", slide="5
     per_window = max(1, duration_us(size) // slide_us)
     if per_window <= 2:
         return top_n(windowed_count(df, [key], size, slide, time_col, first_index), key, n)
-    # Blocks of one window length, but of at most 30 windows: shorter blocks hold more keys
-    # from end to end (a higher floor), longer ones cut each count run into fewer pieces.
-    b = block or max(2, min(per_window, 30))
-    pieces = block_pieces(count_runs(df, [key], lo, hi), key, b)
+    return top_n_of_runs(count_runs(df, [key], lo, hi), key, n, slide_us, block or block_length(per_window))
+
+
+def block_length(per_window: int) -> int:
+    """Windows in a block where ``per_window`` windows hold each row. Blocks are as long as one window, but of at most
+    30 windows: shorter blocks hold more keys from end to end (a higher floor), longer ones cut each count run into fewer pieces."""
+    return max(2, min(per_window, 30))
+
+
+def top_n_of_runs(runs: DataFrame, key: str, n: int, slide_us: int, b: int) -> DataFrame:
+    """The ranking of :func:`windowed_top_n` from the count runs of each key, in blocks of ``b`` windows."""
+    pieces = block_pieces(runs, key, b)
     # Most keys come and go within a block. Leaving them out first keeps the groups few.
     minima = (pieces.where("_goes_on").groupBy("_b", key)
               .agg(F.min("_level").alias("_min"),

@@ -6,8 +6,8 @@ are named by their end ``e``. A row at time ``t`` lies in the windows with
 ``floor(t / slide) + 1 <= j <= floor((t + size) / slide)``.
 
 Sliding counts are computed by *segments*, not by copying each row into every window:
-each row adds +1 at its first window index and -1 after its last; the deltas are summed
-per key and index (partial aggregation before the shuffle, so hot keys are cheap), a
+rows are counted per key and range of windows (partial aggregation before the shuffle, so
+hot keys are cheap), each range adds its count at its first window index and takes it away after its last, a
 running sum per key gives the count, which is constant between change points, and each
 constant stretch is expanded to one row per window. Work is proportional to the rows
 plus the output, not to rows times ``size / slide`` (1,200 for a 1 h window sliding 3 s).
@@ -28,17 +28,30 @@ def window_index_range(time_col: str, size_us: int, slide_us: int) -> tuple[Colu
     return floor_div(t, slide_us) + 1, floor_div(t + F.lit(size_us), slide_us)
 
 
+def count_ranges(df: DataFrame, keys: list[str], lo: Column, hi: Column) -> DataFrame:
+    """Rows per key and index range: ``(keys..., _lo, _hi, _n)`` with ``_lo <= _hi``."""
+    return (df.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
+            .where(F.col("_lo") <= F.col("_hi"))
+            .groupBy(*keys, "_lo", "_hi").agg(F.count(F.lit(1)).alias("_n")))
+
+
 def count_runs(df: DataFrame, keys: list[str], lo: Column, hi: Column) -> DataFrame:
     """Runs of constant count: rows ``(keys..., _j, _next, _level, _before, _after)`` saying that
     for every index ``_j <= j < _next`` exactly ``_level > 0`` input rows of the key have
     ``lo <= j <= hi``, and how many have so at the index before and after the run. Indexes
     outside all runs have no row of the key."""
+    return range_runs(count_ranges(df, keys, lo, hi), keys)
+
+
+def range_runs(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """The runs of :func:`count_runs` from counted ranges ``(keys..., _lo, _hi, _n)``. A range may come
+    several times."""
+    # Ranges meet by key first, so that only what is left after counting is turned into deltas.
+    together = ranges.repartition(*keys) if keys else ranges
     deltas = (
-        df.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
-        .where(F.col("_lo") <= F.col("_hi"))
-        .select(*keys, F.inline(F.array(
-            F.struct(F.col("_lo").alias("_j"), F.lit(1).cast("long").alias("_d")),
-            F.struct((F.col("_hi") + 1).alias("_j"), F.lit(-1).cast("long").alias("_d")))))
+        together.select(*keys, F.inline(F.array(
+            F.struct(F.col("_lo").alias("_j"), F.col("_n").alias("_d")),
+            F.struct((F.col("_hi") + 1).alias("_j"), (-F.col("_n")).alias("_d")))))
         .groupBy(*keys, "_j").agg(F.sum("_d").alias("_d"))
         .where(F.col("_d") != 0)
     )
@@ -57,7 +70,12 @@ def count_index_ranges(df: DataFrame, keys: list[str], lo: Column, hi: Column,
                        index_col: str = "j", count_col: str = "cnt") -> DataFrame:
     """Rows ``(keys..., index_col, count_col)``: for every index ``j`` and key, the number
     of input rows with ``lo <= j <= hi``; indexes with no row are absent."""
-    return count_runs(df, keys, lo, hi).select(
+    return run_indexes(count_runs(df, keys, lo, hi), keys, index_col, count_col)
+
+
+def run_indexes(runs: DataFrame, keys: list[str], index_col: str = "j", count_col: str = "cnt") -> DataFrame:
+    """One row ``(keys..., index_col, count_col)`` for every index of every run."""
+    return runs.select(
         *keys,
         F.explode(F.sequence(F.col("_j"), F.col("_next") - 1)).alias(index_col),
         F.col("_level").alias(count_col))

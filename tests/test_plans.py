@@ -53,6 +53,12 @@ def test_log_lines_are_split_and_parsed_once(spark, data_dir):
         assert "split(" not in line and "gettimestamp(" not in line, line
 
 
+def test_views_are_counted_before_they_are_turned_into_changes(spark, data_dir):
+    """A task that reads the feed holds one entry per item and range of windows, not one for each end of it."""
+    text = plan_text(rankings.hot_items(spark, os.path.join(data_dir, "sf0.001")))
+    assert "Exchange" in text.rsplit("Generate inline", 1)[1]
+
+
 def test_rankings_limit_before_the_shuffle(spark, data_dir):
     text = plan_text(rankings.hot_items(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in text and "Partial" in text
