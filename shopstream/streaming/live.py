@@ -20,9 +20,9 @@ from .. import schemas
 from ..functions.time import duration_us, epoch_us, floor_div, local_day, with_event_time
 from ..operators import filters, fraud, lateness, orders, reconcile
 from ..operators.arrival import first_open_index
-from ..operators.ranking import top_n
+from ..operators.ranking import block_length, top_n, top_n_of_runs
 from ..operators.traffic import running_rank
-from ..operators.windows import window_end_of, windowed_count
+from ..operators.windows import count_ranges, index_bounds, range_runs, run_indexes, window_end_of, windowed_count
 from ..session import fresh_dir
 from ..sources.access_log import parse_access_log
 from ..sources.feeds import clean_ad_clicks, clean_user_behavior
@@ -49,42 +49,49 @@ def _max(a, b):
     return max(vals) if vals else None
 
 
-def _window_range(col: str, lo_us: int | None, hi_us: int | None):
-    cond = F.lit(True)
-    if lo_us is not None:
-        cond = cond & (epoch_us(col) > F.lit(lo_us))
-    if hi_us is not None:
-        cond = cond & (epoch_us(col) <= F.lit(hi_us))
-    return cond
-
-
 class ClosedWindowCounts:
-    """Partial window counts in state; a window's total is emitted once it closes."""
+    """Window counts kept in state; a window's total is emitted once it closes. The state has one row per
+    key and range of windows that a batch's rows lie in, not one per window."""
 
-    def __init__(self, keys: list[str], count_col: str = "cnt", rank_key: str | None = None,
+    def __init__(self, keys: list[str], size, slide=None, count_col: str = "cnt", rank_key: str | None = None,
                  n: int = 5):
-        self.keys, self.count_col, self.rank_key, self.n = keys, count_col, rank_key, n
+        self.keys, self.size, self.slide = keys, size, slide
+        self.count_col, self.rank_key, self.n = count_col, rank_key, n
+        self.slide_us = duration_us(slide if slide is not None else size)
+        self.per_window = max(1, duration_us(size) // self.slide_us)
 
-    def add(self, ctx: BatchContext, contributions: DataFrame) -> None:
-        ctx.put("partials", contributions)
+    def add(self, ctx: BatchContext, marked: DataFrame) -> None:
+        """Count rows in the windows that were still open when they arrived (``_m``: newest time before)."""
+        lo, hi, _ = index_bounds(self.size, self.slide, first_index=first_open_index(F.col("_m"), self.slide_us))
+        ctx.put("ranges", count_ranges(marked, self.keys, lo, hi))
 
     def compact(self, ctx: BatchContext, newest_us: int | None) -> None:
-        """Drop the partials of closed windows from the state read by later batches."""
+        """Drop the counts of closed windows from the state read by later batches."""
         ctx.compact("hwm", F.lit(True))
         if newest_us is not None:
-            ctx.compact("partials", epoch_us("window_end") > F.lit(newest_us))
+            ctx.compact("ranges", F.col("_hi") > F.lit(newest_us // self.slide_us))
 
     def close(self, ctx: BatchContext, lo_us: int | None, hi_us: int | None) -> None:
         """Emit windows with ``lo < e <= hi`` (ends in epoch microseconds)."""
-        partials = ctx.read("partials", include_current=True)
-        if partials is None:
+        ranges = ctx.read("ranges", include_current=True)
+        if ranges is None:
             return
-        closed = (partials.where(_window_range("window_end", lo_us, hi_us))
-                  .groupBy("window_end", *self.keys)
-                  .agg(F.sum(self.count_col).cast("long").alias(self.count_col)))
-        if self.rank_key:
-            closed = top_n(closed, self.rank_key, self.n, count_col=self.count_col)
-        ctx.emit("result", closed)
+        if lo_us is not None:
+            ranges = ranges.withColumn("_lo", F.greatest("_lo", F.lit(lo_us // self.slide_us + 1)))
+        if hi_us is not None:
+            ranges = ranges.withColumn("_hi", F.least("_hi", F.lit(hi_us // self.slide_us)))
+        ctx.emit("result", self._totals(ranges.where(F.col("_lo") <= F.col("_hi"))))
+
+    def _totals(self, ranges: DataFrame) -> DataFrame:
+        if self.per_window > 1:
+            runs = range_runs(ranges, self.keys)
+            if self.rank_key:
+                return top_n_of_runs(runs, self.rank_key, self.n, self.slide_us, block_length(self.per_window))
+            counts = run_indexes(runs, self.keys, "_j", self.count_col)
+        else:
+            counts = ranges.groupBy(F.col("_lo").alias("_j"), *self.keys).agg(F.sum("_n").alias(self.count_col))
+        counts = counts.select(F.timestamp_micros(F.col("_j") * F.lit(self.slide_us)).alias("window_end"), *self.keys, self.count_col)
+        return top_n(counts, self.rank_key, self.n, count_col=self.count_col) if self.rank_key else counts
 
 
 class WindowCountJob(Handler):
@@ -92,18 +99,13 @@ class WindowCountJob(Handler):
     windows still open at its arrival; closed windows are emitted once."""
 
     def __init__(self, prepare, keys, size, slide=None, count_col="cnt", rank_key=None, n=5):
-        self.prepare, self.keys, self.size, self.slide = prepare, keys, size, slide
-        self.slide_us = duration_us(slide if slide is not None else size)
-        self.windows = ClosedWindowCounts(keys, count_col, rank_key, n)
-        self.count_col = count_col
+        self.prepare = prepare
+        self.windows = ClosedWindowCounts(keys, size, slide, count_col, rank_key, n)
 
     def on_batch(self, ctx: BatchContext, batch: DataFrame) -> None:
         rows = self.prepare(batch).persist()
         carried = ctx.high_water_mark()
-        marked = with_arrival_max(rows, carried)
-        first = first_open_index(F.col("_m"), self.slide_us, 0)
-        self.windows.add(ctx, windowed_count(marked, self.keys, self.size, self.slide,
-                                             first_index=first, count_col=self.count_col))
+        self.windows.add(ctx, with_arrival_max(rows, carried))
         newest = _max(carried, batch_max_us(rows))
         ctx.save_high_water_mark(newest)
         self.windows.close(ctx, carried, newest)
@@ -253,7 +255,7 @@ class CappedClicksJob(Handler):
 
     def __init__(self, cap: int = 2, reset_offset: str = "+08:00"):
         self.cap, self.reset_offset = cap, reset_offset
-        self.windows = ClosedWindowCounts(["province"])
+        self.windows = ClosedWindowCounts(["province"], "1 hour", "5 minutes")
 
     def on_batch(self, ctx: BatchContext, batch: DataFrame) -> None:
         used = clean_ad_clicks(batch).valid.withColumn(
@@ -277,10 +279,7 @@ class CappedClicksJob(Handler):
             "user_id", "ad_id", "day", "seq", F.col("event_time").alias("alert_ts"),
             F.lit(fraud.BLACKLIST_MESSAGE).alias("message")))
         marked = with_arrival_max(numbered, carried)
-        passed = marked.where(F.col("click_no") <= self.cap)
-        first = first_open_index(F.col("_m"), duration_us("5 minutes"), 0)
-        self.windows.add(ctx, windowed_count(passed, ["province"], "1 hour", "5 minutes",
-                                             first_index=first))
+        self.windows.add(ctx, marked.where(F.col("click_no") <= self.cap))
         newest = _max(carried, batch_max_us(used))
         ctx.save_high_water_mark(newest)
         self.windows.close(ctx, carried, newest)

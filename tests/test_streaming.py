@@ -6,6 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from shopstream import schemas
 from shopstream.plans import reference_sql
 from shopstream.streaming import live
 from shopstream.streaming.runner import read_output, run_to_end
@@ -60,6 +61,18 @@ def test_micro_batches_equal_batch(spark, chunked, work, name, feed, sql):
     assert not only_spark and not only_sql and n_spark == n_sql, (only_spark, only_sql)
 
 
+def test_live_ranking_keeps_one_row_per_item_and_range_of_windows(spark, work):
+    """Each view lies in 12 windows, but the state does not hold 12 rows for it."""
+    start = 1_748_822_400
+    rows = [(i, 100 + i, i % 2, 1, "pv", start + i) for i in range(40)]
+    spark.createDataFrame(rows, schemas.FEEDS["user_behavior"]).coalesce(1).write.parquet(f"{work}/user_behavior.parquet")
+    result = live.hot_items_stream(spark, work, work=f"{work}/job").collect()
+    ends = {int(r.window_end.timestamp()) for r in result}
+    assert len(result) == 24 and len(ends) == 12 and {(r.rank, r.item_id, r.cnt) for r in result} == {(1, 0, 20), (2, 1, 20)}
+    state = {name: spark.read.parquet(f"{work}/job/state/{name}").count() for name in os.listdir(f"{work}/job/state")}
+    assert max(state.values()) == 2, state
+
+
 def test_reconciliation_over_two_streams(spark, chunked, work):
     src, dst = chunked
     result = live.payment_reconciliation_stream(spark, dst, work=f"{work}/job",
